@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,3 +40,7 @@ def _csv_line(values):
 def csv_line(values: Column | str) -> Column:
     """An array of doubles as one CSV line, each value in shortest round-trip form."""
     return _csv_line(F.col(values) if isinstance(values, str) else values)
+
+
+# Ship the small formatting helpers with each task instead of requiring the package on workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

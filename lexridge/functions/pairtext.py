@@ -8,7 +8,10 @@ escapes every code point the way the readers expect.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,3 +112,7 @@ def _escape_column(t: Column) -> Column:
         )
 
     return F.array_join(F.transform(chars, one), "")
+
+
+# Ship the small formatting helpers with each task instead of requiring the package on workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
