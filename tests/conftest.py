@@ -48,6 +48,11 @@ def spark() -> SparkSession:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
