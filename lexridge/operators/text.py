@@ -151,17 +151,33 @@ def top_k(
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def document_term_counts(docs: DataFrame, key: str = "doc_id", text_col: str = "content") -> DataFrame:
+    """``(key, term, tf, copies)``: per-document term counts, each document tokenised once.
+
+    ``copies`` is how many rows listed the document; it lets document frequencies
+    be summed from these rows without tokenising again.
+    """
+    distinct = distinct_documents(docs.select(key, text_col), key, text_col)
+    occurrences = distinct.select(key, "copies", F.explode(terms(text_col)).alias("term"))
+    return occurrences.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("copies").alias("copies"))
+
+
+def corpus_idf(counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(term, df, n_docs, idf)`` from ``document_term_counts``; every row of ``docs`` is a document."""
+    dfs = counts.groupBy("term").agg(F.sum("copies").cast("long").alias("df"))
+    return idf_from_counts(dfs, docs.agg(F.count(F.lit(1)).alias("n_docs")))
+
+
 def document_vectors(docs: DataFrame, key: str = "doc_id", text_col: str = "content") -> DataFrame:
     """TF-IDF vector of every document against the IDF of all rows.
 
-    Returns ``(key, term, tf, idf, tfidf)`` plus the non-text columns of the
-    document. Repeated rows are one document for TF but count as documents for
-    the corpus IDF, as a whole-file read of the listing counts them.
+    Returns ``(key, term, tf, idf, tfidf)``. Repeated rows are one document for TF
+    but count as documents for the corpus IDF, as a whole-file read of the listing
+    counts them.
     """
-    distinct = distinct_documents(docs, key, text_col)
-    tf = term_frequency(distinct, [key], text_col)
-    idf = inverse_document_frequency(distinct, (), text_col, weight="copies").select("term", "idf")
-    return tfidf(tf, idf).select(key, "term", "tf", "idf", "tfidf")
+    counts = document_term_counts(docs, key, text_col)
+    idf = corpus_idf(counts, docs).select("term", "idf")
+    return tfidf(counts, idf).select(key, "term", "tf", "idf", "tfidf")
 
 
 def vector_norms(vectors: DataFrame, ids: DataFrame, key: str = "doc_id", score_col: str = "tfidf") -> DataFrame:
@@ -235,3 +251,43 @@ def prefix_terms(units: DataFrame, key: str, order_cols: Sequence[str], threshol
     return units.withColumn("_suffix", F.sum(F.col("u") * F.col("u")).over(w)).where(
         F.col("_suffix") >= threshold * threshold - slack
     ).drop("_suffix")
+
+
+def pair_scores(pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``(left_key, right_key, similarity)``: dot products of unit vectors for the given pairs.
+
+    ``left`` and ``right`` are ``(key, term, u)``. The left vector is attached to
+    each pair and matched term by term with the right one, so the work grows with
+    the pairs' vector lengths, not with the posting lists.
+    """
+    lv = left.select(F.col(left_key), "term", F.col("u").alias("_lu"))
+    rv = right.select(F.col(right_key), "term", F.col("u").alias("_ru"))
+    matched = pairs.select(left_key, right_key).join(lv, left_key).join(rv, [right_key, "term"])
+    return matched.groupBy(left_key, right_key).agg(F.sum(F.col("_lu") * F.col("_ru")).alias("similarity"))
+
+
+def nearest_by_cosine(
+    queries: DataFrame,
+    docs: DataFrame,
+    k: int,
+    query_key: str = "query_id",
+    doc_key: str = "doc_id",
+    in_scope=None,
+) -> DataFrame:
+    """The ``k`` documents with the highest cosine for every query, exactly.
+
+    ``queries`` and ``docs`` are unit vectors ``(key, term, u)``. Documents must
+    share a term with the query and have a positive similarity; ties go to the
+    smaller document key. ``in_scope(scores)`` may filter scored ``(query, doc)``
+    pairs (such as a corpus restriction). Products are summed per pair with
+    map-side partial sums; the window keeps k rows per query.
+    """
+    q, d = query_key, doc_key
+    qv = queries.select(q, "term", F.col("u").alias("_qu"))
+    dv = docs.select(d, "term", F.col("u").alias("_du"))
+    scores = qv.join(dv, "term").groupBy(q, d).agg(F.sum(F.col("_qu") * F.col("_du")).alias("similarity"))
+    if in_scope is not None:
+        scores = in_scope(scores)
+    w = Window.partitionBy(q).orderBy(F.col("similarity").desc(), F.col(d).asc())
+    ranked = scores.where(F.col("similarity") > 0).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select(q, F.col("rank").cast("int"), d, "similarity")

@@ -354,10 +354,33 @@ SELECT doc_id, rank, term, tfidf FROM (
 # ---------------------------------------------------------------- similarity
 
 
-def _vectors_and_norms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    docs = _docs(spark, tables_dir)
-    v = ops.document_vectors(docs.select("doc_id", "content"))
-    return v, ops.vector_norms(v, docs.select("doc_id"))
+class CorpusModel:
+    """The corpus side of every similarity query, with one pass over the text.
+
+    The per-document term counts ``(doc_id, term, tf, copies)`` -- the only step
+    that reads and tokenises the text -- are written once under the session's
+    checkpoint folder and read back. ``idf``, ``vectors`` (doc_id, term, tf, idf,
+    tfidf), ``norms`` (doc_id, n_terms, norm; documents without terms included)
+    and ``docs`` (doc_id, corpus) are derived from the stored counts and the
+    listing, so a query that uses them several times rescans compact columns,
+    never the raw text, and a lost executor does not send the plan back to it.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, folder: str | None = None):
+        root = (folder or work_path(spark, "corpus_model")).rstrip("/")
+        docs = _docs(spark, tables_dir)
+        counts = persist_to(ops.document_term_counts(docs.select("doc_id", "content")), f"{root}/counts")
+        listing = table(spark, tables_dir, "text_docs")
+        self.idf = ops.corpus_idf(counts, listing).select("term", "df", "n_docs", "idf")
+        self.vectors = ops.tfidf(counts, self.idf.select("term", "idf")).select("doc_id", "term", "tf", "idf", "tfidf")
+        self.docs = listing.select("doc_id", "corpus").dropDuplicates(["doc_id"])
+        self.norms = ops.vector_norms(self.vectors, self.docs)
+
+    def units(self) -> DataFrame:
+        """Unit-length document vectors ``(doc_id, term, u)``; documents without terms have none."""
+        return ops.unit_vectors(self.vectors.select("doc_id", "term", "tfidf"), self.norms, "doc_id").select(
+            "doc_id", "term", "u"
+        )
 
 
 def cosine_similarity(spark: SparkSession, tables_dir: str, a: int | None = None, b: int | None = None) -> DataFrame:
@@ -370,11 +393,12 @@ def cosine_similarity(spark: SparkSession, tables_dir: str, a: int | None = None
         lo, hi = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
         a = lo if a is None else a
         b = hi if b is None else b
-    v, norms = _vectors_and_norms(spark, tables_dir)
+    model = CorpusModel(spark, tables_dir)
     lo, hi = min(a, b), max(a, b)
     pair = spark.createDataFrame([(lo, hi)], "doc_lo bigint, doc_hi bigint")
     ids = [lo, hi]
-    sim = ops.pair_similarity(pair, v.where(F.col("doc_id").isin(ids)), norms.where(F.col("doc_id").isin(ids)))
+    v = model.vectors.where(F.col("doc_id").isin(ids))
+    sim = ops.pair_similarity(pair, v, model.norms.where(F.col("doc_id").isin(ids)))
     return sim.select(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"), "similarity")
 
 
@@ -407,9 +431,9 @@ def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     result joined back to every request.
     """
     requests = table(spark, tables_dir, "doc_pairs")
-    v, norms = _vectors_and_norms(spark, tables_dir)
+    model = CorpusModel(spark, tables_dir)
     distinct_pairs = _requested_pairs(requests).select("doc_lo", "doc_hi").distinct()
-    sims = ops.pair_similarity(distinct_pairs, v, norms).select("doc_lo", "doc_hi", "similarity")
+    sims = ops.pair_similarity(distinct_pairs, model.vectors, model.norms).select("doc_lo", "doc_hi", "similarity")
     keyed = requests.select(
         "pair_id",
         "left_doc",
@@ -439,8 +463,9 @@ def doc_pair_similarity(spark: SparkSession, tables_dir: str, output: str | None
     counted = requests.groupBy("doc_lo", "doc_hi").agg(
         F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("last_requested_at")
     )
-    v, norms = _vectors_and_norms(spark, tables_dir)
-    sims = ops.pair_similarity(counted.select("doc_lo", "doc_hi"), v, norms).select("doc_lo", "doc_hi", "similarity")
+    model = CorpusModel(spark, tables_dir)
+    pairs = counted.select("doc_lo", "doc_hi")
+    sims = ops.pair_similarity(pairs, model.vectors, model.norms).select("doc_lo", "doc_hi", "similarity")
     result = counted.join(sims, ["doc_lo", "doc_hi"], "left").select(
         "doc_lo", "doc_hi", "requests", "similarity", "last_requested_at"
     )
@@ -455,45 +480,25 @@ SELECT c.lo AS doc_lo, c.hi AS doc_hi, c.requests, s.similarity, c.last_requeste
 """
 
 
-def _probe_vectors(spark: SparkSession, tables_dir: str, idf_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _probe_units(spark: SparkSession, tables_dir: str, model: CorpusModel) -> tuple[DataFrame, DataFrame]:
+    """Unit TF-IDF vectors of the probe texts under the corpus IDF, and each probe's corpus."""
     probes = table(spark, tables_dir, "probe_texts").select("probe_id", "corpus", "text")
     tf = ops.term_frequency(probes, ["probe_id"], "text")
-    pv = ops.tfidf(tf, idf_table).select("probe_id", "term", "tfidf")
+    pv = ops.tfidf(tf, model.idf.select("term", "idf")).select("probe_id", "term", "tfidf")
     pn = ops.vector_norms(pv, probes.select("probe_id"), key="probe_id")
-    return pv, pn.join(probes.select("probe_id", "corpus"), "probe_id")
+    return ops.unit_vectors(pv, pn, "probe_id").select("probe_id", "term", "u"), probes.select("probe_id", "corpus")
 
 
-def _probe_scores(spark: SparkSession, tables_dir: str, min_similarity: float | None) -> DataFrame:
-    """``(probe_id, doc_id, similarity)`` for probe-document pairs sharing a term.
+def _corpus_scope(probe_corpus: DataFrame, model: CorpusModel):
+    """Keep (probe, doc) pairs where the probe names no corpus or the document's own."""
+    pc = probe_corpus.select("probe_id", F.col("corpus").alias("_pc"))
+    dc = model.docs.select("doc_id", F.col("corpus").alias("_dc"))
 
-    With ``min_similarity`` only prefix-sharing candidates are scored (see
-    ``operators.text.prefix_terms``), which is exact for a threshold query.
-    """
-    docs = _docs(spark, tables_dir)
-    distinct = ops.distinct_documents(docs.select("doc_id", "corpus", "content"))
-    tf = ops.term_frequency(distinct, ["doc_id"], "content")
-    idf_full = ops.inverse_document_frequency(distinct, (), "content", weight="copies")
-    idf_table = idf_full.select("term", "idf")
-    dv = ops.tfidf(tf, idf_table).select("doc_id", "term", "tfidf")
-    dn = ops.vector_norms(dv, distinct.select("doc_id")).join(distinct.select("doc_id", "corpus"), "doc_id")
-    pv, pn = _probe_vectors(spark, tables_dir, idf_table)
-    du = ops.unit_vectors(dv, dn, "doc_id")
-    pu = ops.unit_vectors(pv, pn, "probe_id")
-    if min_similarity is not None and min_similarity > 0:
-        order = idf_full.select("term", "df")
-        dp = ops.prefix_terms(du.join(order, "term"), "doc_id", ["df", "term"], min_similarity).select("doc_id", "term")
-        pp = ops.prefix_terms(pu.join(order, "term"), "probe_id", ["df", "term"], min_similarity).select("probe_id", "term")
-        cands = pp.join(dp, "term").select("probe_id", "doc_id").distinct()
-        matched = cands.join(pu, "probe_id").join(du.withColumnRenamed("u", "du"), ["doc_id", "term"])
-    else:
-        matched = pu.join(du.withColumnRenamed("u", "du"), "term")
-    scores = matched.groupBy("probe_id", "doc_id").agg(F.sum(F.col("u") * F.col("du")).alias("similarity"))
-    pc = pn.select("probe_id", F.col("corpus").alias("probe_corpus"))
-    dc = dn.select("doc_id", F.col("corpus").alias("doc_corpus"))
-    scoped = scores.join(pc, "probe_id").join(dc, "doc_id").where(
-        F.col("probe_corpus").isNull() | (F.col("probe_corpus") == F.col("doc_corpus"))
-    )
-    return scoped.select("probe_id", "doc_id", "similarity")
+    def keep(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(pc, "probe_id").join(dc, "doc_id")
+        return both.where(F.col("_pc").isNull() | (F.col("_pc") == F.col("_dc"))).drop("_pc", "_dc")
+
+    return keep
 
 
 def cosine_probe(spark: SparkSession, tables_dir: str, min_similarity: float = 0.5) -> DataFrame:
@@ -503,8 +508,15 @@ def cosine_probe(spark: SparkSession, tables_dir: str, min_similarity: float = 0
     from prefix filtering under a rare-first term order, which keeps every pair
     that can reach the threshold; each is then scored with full vectors.
     """
-    scores = _probe_scores(spark, tables_dir, min_similarity)
-    return scores.where(F.col("similarity") >= min_similarity)
+    model = CorpusModel(spark, tables_dir)
+    pu, probe_corpus = _probe_units(spark, tables_dir, model)
+    du = model.units()
+    order = model.idf.select("term", "df")
+    dp = ops.prefix_terms(du.join(order, "term"), "doc_id", ["df", "term"], min_similarity).select("doc_id", "term")
+    pp = ops.prefix_terms(pu.join(order, "term"), "probe_id", ["df", "term"], min_similarity).select("probe_id", "term")
+    cands = _corpus_scope(probe_corpus, model)(pp.join(dp, "term").select("probe_id", "doc_id").distinct())
+    scores = ops.pair_scores(cands, pu, du, "probe_id", "doc_id")
+    return scores.where(F.col("similarity") >= min_similarity).select("probe_id", "doc_id", "similarity")
 
 
 _PROBE_CTE = f"""{_NORMS_CTE},
@@ -526,11 +538,17 @@ SELECT probe_id, doc_id, similarity FROM sc WHERE similarity >= 0.5
 
 
 def probe_nearest_docs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """For every probe text, the k most similar documents sharing a term with it."""
-    scores = _probe_scores(spark, tables_dir, None).where(F.col("similarity") > 0)
-    w = Window.partitionBy("probe_id").orderBy(F.col("similarity").desc(), F.col("doc_id").asc())
-    ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("probe_id", F.col("rank").cast("int"), "doc_id", "similarity")
+    """For every probe text, the k most similar documents sharing a term with it.
+
+    Term-at-a-time: probe and document unit vectors meet on shared terms, the
+    products are summed per pair with map-side partial sums, and a window keeps
+    the best k per probe.
+    """
+    model = CorpusModel(spark, tables_dir)
+    pu, probe_corpus = _probe_units(spark, tables_dir, model)
+    return ops.nearest_by_cosine(
+        pu, model.units(), k, "probe_id", "doc_id", in_scope=_corpus_scope(probe_corpus, model)
+    )
 
 
 PROBE_NEAREST_DOCS_SQL = f"""
@@ -549,25 +567,25 @@ def all_pairs_similarity(spark: SparkSession, tables_dir: str, threshold: float
     order (a pair that shares none cannot reach the threshold), and every
     candidate is scored with its whole vectors. No term is dropped.
     """
-    docs = _docs(spark, tables_dir)
-    distinct = ops.distinct_documents(docs.select("doc_id", "corpus", "content"))
-    tf = ops.term_frequency(distinct, ["doc_id"], "content")
-    idf_full = ops.inverse_document_frequency(distinct, (), "content", weight="copies")
-    v = ops.tfidf(tf, idf_full.select("term", "idf")).select("doc_id", "term", "tfidf")
-    norms = ops.vector_norms(v, distinct.select("doc_id"))
-    units = ops.unit_vectors(v, norms, "doc_id").join(distinct.select("doc_id", "corpus"), "doc_id")
-    prefix = ops.prefix_terms(units.join(idf_full.select("term", "df"), "term"), "doc_id", ["df", "term"], threshold)
+    model = CorpusModel(spark, tables_dir)
+    units = model.units().join(model.docs, "doc_id")
+    prefix = ops.prefix_terms(units.join(model.idf.select("term", "df"), "term"), "doc_id", ["df", "term"], threshold)
     a = prefix.select("corpus", "term", F.col("doc_id").alias("doc_lo"))
     b = prefix.select("corpus", "term", F.col("doc_id").alias("doc_hi"))
     cands = a.join(b, ["corpus", "term"]).where(F.col("doc_lo") < F.col("doc_hi")).select("corpus", "doc_lo", "doc_hi").distinct()
     uv = units.select("doc_id", "term", "u")
-    dots = (
-        cands.join(uv.withColumnRenamed("doc_id", "doc_lo").withColumnRenamed("u", "u_lo"), "doc_lo")
-        .join(uv.withColumnRenamed("doc_id", "doc_hi").withColumnRenamed("u", "u_hi"), ["doc_hi", "term"])
-        .groupBy("corpus", "doc_lo", "doc_hi")
-        .agg(F.sum(F.col("u_lo") * F.col("u_hi")).alias("similarity"))
+    scores = ops.pair_scores(
+        cands.select("doc_lo", "doc_hi"),
+        uv.withColumnRenamed("doc_id", "doc_lo"),
+        uv.withColumnRenamed("doc_id", "doc_hi"),
+        "doc_lo",
+        "doc_hi",
+    )
+    return (
+        scores.where(F.col("similarity") >= threshold)
+        .join(cands, ["doc_lo", "doc_hi"])
+        .select("corpus", "doc_lo", "doc_hi", "similarity")
     )
-    return dots.where(F.col("similarity") >= threshold).select("corpus", "doc_lo", "doc_hi", "similarity")
 
 
 ALL_PAIRS_SIMILARITY_SQL = f"""

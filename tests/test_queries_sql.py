@@ -83,3 +83,19 @@ CASES = [
 def test_query_matches_sql(spark, data_dir, folder, query, sql):
     tables_dir = f"{data_dir}/{folder}"
     assert_matches_sql(query(spark, tables_dir), sql, tables_dir)
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.3])
+def test_cosine_probe_at_lower_thresholds(spark, sf001, threshold):
+    sql = tq.COSINE_PROBE_SQL.replace("similarity >= 0.5", f"similarity >= {threshold}")
+    df = tq.cosine_probe(spark, sf001, min_similarity=threshold)
+    assert df.count() > 0
+    assert_matches_sql(df, sql, sf001)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_all_pairs_at_lower_thresholds(spark, sf001, threshold):
+    sql = tq.ALL_PAIRS_SIMILARITY_SQL.replace("similarity >= 0.9", f"similarity >= {threshold}")
+    df = tq.all_pairs_similarity(spark, sf001, threshold=threshold)
+    assert df.count() > 0
+    assert_matches_sql(df, sql, sf001)
