@@ -648,11 +648,13 @@ def ridge_train_job(
     Writes under ``run_folder`` (a new folder under the checkpoint folder unless
     given): ``quarantine/`` (unusable lines), ``trace/`` (one row per update) and
     the model line file at ``model_path`` (default ``run_folder/beta``), overwriting
-    it. ``parts`` sets the parallelism of the training scan only.
+    it. ``parts`` is the least parallelism of the training scan: a scan with
+    fewer splits is spread over ``parts`` tasks, a larger one is left as it is.
+    It never changes the result.
     """
     run = (run_folder or work_path(spark, f"ridge_train_job-{dataset}")).rstrip("/")
     lines = _lines(spark, tables_dir).where((F.col("split") == "train") & (F.col("dataset") == dataset))
-    if parts:
+    if parts and lines.rdd.getNumPartitions() < int(parts):
         lines = lines.repartition(int(parts))
     _quarantine(spark, lines, f"{run}/quarantine")
     rows = _scan(lines, DATASET_DIMS)
