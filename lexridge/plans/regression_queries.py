@@ -348,9 +348,11 @@ LADDER = 80
 def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backtracking step from every penalised saved model along its negative gradient.
 
-    Two aggregates: the gradient at each model, then one scan that evaluates the
-    objective at every trial step ``0.6**j`` of a ladder at once; the first step
-    passing the sufficient-decrease test is kept.
+    Two aggregates over the rows: the gradient ``g`` at each model, then the
+    three means that fix the objective along the whole line,
+    ``F(beta - t g) = mean(r^2) + 2 t mean(r x.g) + t^2 mean((x.g)^2) + lam |beta - t g|^2``.
+    The ladder of trial steps ``0.6**j`` is then evaluated on one row per model,
+    and the first step passing the sufficient-decrease test is kept.
     """
     scored = _train_scored(spark, tables_dir)
     grads = _gradients(scored).select("model_path", "lam", "beta", "mse", "gradient")
@@ -361,20 +363,21 @@ def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("label") - reg.dot("features", "beta")).alias("r"),
         reg.dot("features", "gradient").alias("xg"),
     )
-    steps = F.explode(F.sequence(F.lit(0), F.lit(LADDER))).alias("j")
-    ladder = along.select("model_path", "r", "xg", steps).withColumn("t", F.pow(F.lit(reg.SHRINK_B), F.col("j")))
-    trial = ladder.groupBy("model_path", "j").agg(
-        F.first("t").alias("t"), F.avg((F.col("r") + F.col("t") * F.col("xg")) ** 2).alias("mse_after")
+    line = along.groupBy("model_path").agg(
+        F.avg(F.col("r") * F.col("xg")).alias("r_xg"), F.avg(F.col("xg") * F.col("xg")).alias("xg_xg")
     )
-    lam = F.col("lam")
-    moved = F.zip_with("beta", "gradient", lambda b, g: b - F.col("t") * g)
+    steps = F.explode(F.sequence(F.lit(0), F.lit(LADDER))).alias("j")
+    ladder = line.join(grads, "model_path").select("*", steps).withColumn("t", F.pow(F.lit(reg.SHRINK_B), F.col("j")))
+    lam, t = F.col("lam"), F.col("t")
+    moved = F.zip_with("beta", "gradient", lambda b, g: b - t * g)
     gg = F.aggregate("gradient", F.lit(0.0), lambda acc, v: acc + v * v)
-    judged = trial.join(grads, "model_path").select(
+    mse_after = F.col("mse") + F.lit(2.0) * t * F.col("r_xg") + t * t * F.col("xg_xg")
+    judged = ladder.select(
         "model_path",
         "j",
         "t",
         (F.col("mse") + lam * _penalty()).alias("objective_before"),
-        (F.col("mse_after") + lam * F.aggregate(moved, F.lit(0.0), lambda acc, v: acc + v * v)).alias("objective_after"),
+        (mse_after + lam * F.aggregate(moved, F.lit(0.0), lambda acc, v: acc + v * v)).alias("objective_after"),
         gg.alias("grad_norm_sq"),
     )
     passing = F.col("objective_after") <= F.col("objective_before") - F.lit(reg.ARMIJO_A) * F.col("t") * F.col("grad_norm_sq")

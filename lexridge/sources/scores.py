@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexridge.functions.pairtext import pair_line, parse_pair_line
 from lexridge.session import path_exists
+from lexridge.sources.text import numbered_lines
 
 _KEYS = ["set_path", "part_file", "line_no"]
 
@@ -83,22 +84,10 @@ def write_pair_text(
 def read_pair_text(spark: SparkSession, path: str) -> DataFrame:
     """Read pair-text part files as ``(set_path, part_file, line_no, line)`` rows.
 
-    Line numbers count within each part file. Part files are small by construction
-    (one per task), so each is read whole to number its lines.
+    Line numbers count within each part file (see ``sources.text.numbered_lines``).
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("part_file"), F.col("value").alias("text")
-    )
-    lines = files.select(
-        F.lit(path).alias("set_path"),
-        "part_file",
-        F.posexplode(
-            F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(
-                F.split(F.regexp_replace("text", r"\n$", ""), "\n")
-            )
-        ).alias("pos", "line"),
-    )
-    return lines.select("set_path", "part_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = numbered_lines(spark, path)
+    return lines.select(F.lit(path).alias("set_path"), F.col("file_name").alias("part_file"), "line_no", "line")
 
 
 def rank_entries(entries: DataFrame, by: list[str], k: int, score_col: str = "score") -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -51,20 +51,36 @@ def scan_text_corpus(docs: DataFrame) -> DataFrame:
     )
 
 
-def read_line_files(spark: SparkSession, paths: Iterable[str] | str) -> DataFrame:
-    """Read real text files as ``(path, line_no, line)``.
+def numbered_lines(spark: SparkSession, paths: Iterable[str] | str) -> DataFrame:
+    """Read text files as ``(path, file_name, line_no, line)`` with 1-based numbers per file.
 
-    Line numbers come from each file's own order: the file is read whole and split
-    on line ends, so numbering never depends on how Spark splits a large file.
+    Files are read line by line in splits, never whole. Within a split, rows keep
+    their file order and ``monotonically_increasing_id`` counts them consecutively;
+    a small table of one row per split (its line count) gives each split its
+    offset in the file, so numbering needs no shuffle of the lines and no window
+    over a whole file.
     """
     selected = _path_list(paths)
-    whole = spark.read.text(selected, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
+    raw = spark.read.text(selected).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-    exploded = whole.select(
-        "path", F.posexplode(F.split(F.regexp_replace("text", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line")
+    splits = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        "path", "_block", "_first", "_offset"
     )
-    return exploded.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    numbered = raw.join(offsets, ["path", "_block"])
+    line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long")
+    return numbered.select("path", "file_name", line_no.alias("line_no"), "line")
+
+
+def read_line_files(spark: SparkSession, paths: Iterable[str] | str) -> DataFrame:
+    """Read real text files as ``(path, line_no, line)``; line numbers follow each file's order."""
+    return numbered_lines(spark, paths).select("path", "line_no", "line")
 
 
 def read_corpus_folder(spark: SparkSession, paths: Iterable[str] | str) -> DataFrame:
