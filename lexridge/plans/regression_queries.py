@@ -435,15 +435,36 @@ def _dataset_moments(spark: SparkSession, tables_dir: str, dataset: str) -> reg.
     return got[dataset]
 
 
-def _train(spark, tables_dir, dataset, lam, max_iter, eps) -> reg.TrainResult:
-    return reg.train_on_moments(_dataset_moments(spark, tables_dir, dataset), lam, max_iter, eps)
+def _train(spark, tables_dir, dataset, lam, max_iter, eps, method: str = "moments") -> reg.TrainResult:
+    """Train on one dataset's rows: from second moments (one pass), or by row scans per update.
+
+    ``method="scan"`` keeps no ``d x d`` matrix; the parsed rows are persisted for
+    the run and released after it.
+    """
+    if method == "moments":
+        return reg.train_on_moments(_dataset_moments(spark, tables_dir, dataset), lam, max_iter, eps)
+    if method != "scan":
+        raise ValueError(f"unknown training method {method!r}; expected 'moments' or 'scan'")
+    rows = _rows(spark, tables_dir, "train", dataset).select("features", "label").persist()
+    try:
+        if rows.isEmpty():
+            raise ValueError(f"no valid training row for dataset {dataset!r}")
+        return reg.train_by_scan(rows, lam, max_iter, eps)
+    finally:
+        rows.unpersist()
 
 
 def ridge_train(
-    spark: SparkSession, tables_dir: str, dataset: str = "sensors", lam: float = 0.0, max_iter: int = 100, eps: float = 0.01
+    spark: SparkSession,
+    tables_dir: str,
+    dataset: str = "sensors",
+    lam: float = 0.0,
+    max_iter: int = 100,
+    eps: float = 0.01,
+    method: str = "moments",
 ) -> DataFrame:
     """Coefficients of ridge gradient descent with backtracking on one dataset's training split."""
-    res = _train(spark, tables_dir, dataset, lam, max_iter, eps)
+    res = _train(spark, tables_dir, dataset, lam, max_iter, eps, method)
     return reg.coefficient_frame(spark, res.beta)
 
 

@@ -82,3 +82,9 @@ def test_resume_continues_from_the_checkpoint(spark, sf001, tmp_path):
     whole = rq.reg.train_on_moments(moments, 0.0, 100, 0.01)
     assert second.iterations == whole.iterations
     assert np.array_equal(second.beta, whole.beta)
+
+
+def test_scan_method_matches_moments(spark, sf001):
+    a = rq.ridge_train(spark, sf001, dataset="tiny", lam=0.1, max_iter=15).orderBy("feature_idx").collect()
+    b = rq.ridge_train(spark, sf001, dataset="tiny", lam=0.1, max_iter=15, method="scan").orderBy("feature_idx").collect()
+    assert np.allclose([r.value for r in a], [r.value for r in b], rtol=1e-8, atol=1e-10)
