@@ -68,7 +68,7 @@ def _penalised_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.where((F.col("status") == "ok") & F.col("lam").isNotNull()).select("model_path", "dataset", "lam", "beta")
 
 
-# DuckDB: the same validity rule as the Spark reader, for the reference SQL below.
+# DuckDB: the same validity rule as the Spark reader, for the check SQL below.
 _DEC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SPECIAL = r"^[+-]?(?i)(nan|inf|infinity)$"
 _TRIM = r"^\s+|\s+$"

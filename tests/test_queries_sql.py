@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns what DuckDB returns over the same tables."""
+"""Each query with check SQL returns what DuckDB returns over the same tables."""
 
 from __future__ import annotations
 
