@@ -202,13 +202,13 @@ SELECT probe_id, term, tf, tf * idf AS tfidf FROM tf JOIN idf USING (term)
 
 
 def cross_corpus_tfidf(
-    spark: SparkSession, tables_dir: str, source: str = "news", idf_corpus: str = "legal"
+    spark: SparkSession, tables_dir: str, source: str = "news", reference: str = "legal"
 ) -> DataFrame:
-    """TF-IDF of the documents of one corpus scored with the IDF of another corpus."""
+    """TF-IDF of the documents of corpus ``source`` scored with the IDF of corpus ``reference``."""
     docs = _docs(spark, tables_dir)
     src = ops.distinct_documents(docs.where(F.col("corpus") == source).select("doc_id", "content"))
     tf = ops.term_frequency(src, ["doc_id"], "content")
-    ref = docs.where(F.col("corpus") == idf_corpus)
+    ref = docs.where(F.col("corpus") == reference)
     idf_table = ops.inverse_document_frequency(ref).select("term", "idf")
     return ops.tfidf(tf, idf_table).select("doc_id", "term", "tfidf")
 
