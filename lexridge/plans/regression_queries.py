@@ -115,9 +115,14 @@ def scan_labelled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCAN_LABELLED_CSV_SQL = f"WITH {PARSED_EXAMPLES_SQL} SELECT dataset, split, path, line_no, features, label FROM rows"
 
 
-def labelled_csv_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct unusable line with the first reason that applies and its read count."""
-    return _audit(_lines(spark, tables_dir), DATASET_DIMS)
+def labelled_csv_audit(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every distinct unusable line with the first reason that applies and its read count.
+
+    The lines are stored as a quarantine table (under the checkpoint folder unless
+    ``output`` is given) and the stored table is returned.
+    """
+    out = output or work_path(spark, "labelled_csv_quarantine")
+    return persist_to(_audit(_lines(spark, tables_dir), DATASET_DIMS), out)
 
 
 LABELLED_CSV_AUDIT_SQL = f"""WITH {PARSED_EXAMPLES_SQL}
@@ -717,6 +722,27 @@ def ridge_test_job(
     return spark.createDataFrame([(model_path, n, value)], "model_path string, n_rows bigint, mse double")
 
 
+def ridge_test_model_file(
+    spark: SparkSession, tables_dir: str, dataset: str, model_file: str, run_folder: str | None = None
+) -> DataFrame:
+    """The testing half alone: score a saved model line file on a dataset's test files.
+
+    Returns ``(dataset, model_file, n_rows, mse)``; unusable test lines are
+    quarantined under ``run_folder``.
+    """
+    run = (run_folder or work_path(spark, f"ridge_test_model_file-{dataset}")).rstrip("/")
+    text = read_small_file(spark, model_file).strip()
+    if not text:
+        raise ValueError(f"model file {model_file!r} is empty")
+    beta = np.array([float(v) for v in text.split(",")])
+    if beta.size != DATASET_DIMS.get(dataset, -1):
+        raise ValueError(f"model file {model_file!r} has {beta.size} coefficients, dataset {dataset!r} needs {DATASET_DIMS.get(dataset)}")
+    n, value = _score_test(spark, tables_dir, dataset, beta, run)
+    return spark.createDataFrame(
+        [(dataset, model_file, n, value)], "dataset string, model_file string, n_rows bigint, mse double"
+    )
+
+
 def ridge_train_test_job(
     spark: SparkSession,
     tables_dir: str,
@@ -732,10 +758,10 @@ def ridge_train_test_job(
     model_file = f"{run}/beta"
     coef = ridge_train_job(spark, tables_dir, dataset, lam, max_iter, eps, parts, model_file, run)
     summary = coef.select("iterations", "converged").first()
-    text = read_small_file(spark, model_file).strip()
-    beta = np.array([float(v) for v in text.split(",")])
+    scored = ridge_test_model_file(spark, tables_dir, dataset, model_file, run).first()
+    beta = np.array([float(v) for v in read_small_file(spark, model_file).strip().split(",")])
     moments = _dataset_moments(spark, tables_dir, dataset)
-    n, value = _score_test(spark, tables_dir, dataset, beta, run)
+    value = scored["mse"]
     return spark.createDataFrame(
         [(dataset, float(lam), int(summary["iterations"]), bool(summary["converged"]), moments.objective(beta, lam), value)],
         "dataset string, lam double, iterations int, converged boolean, train_objective double, test_mse double",

@@ -88,3 +88,16 @@ def test_scan_method_matches_moments(spark, sf001):
     a = rq.ridge_train(spark, sf001, dataset="tiny", lam=0.1, max_iter=15).orderBy("feature_idx").collect()
     b = rq.ridge_train(spark, sf001, dataset="tiny", lam=0.1, max_iter=15, method="scan").orderBy("feature_idx").collect()
     assert np.allclose([r.value for r in a], [r.value for r in b], rtol=1e-8, atol=1e-10)
+
+
+def test_each_half_runs_alone(spark, sf001, tmp_path):
+    model_file = str(tmp_path / "beta")
+    coef = rq.ridge_train_job(spark, sf001, dataset="tiny", model_path=model_file, run_folder=str(tmp_path / "run"))
+    trained = [r.value for r in coef.orderBy("feature_idx").collect()]
+    saved = [float(v) for v in open(model_file).read().strip().split(",")]
+    assert saved == trained
+    alone = rq.ridge_test_model_file(spark, sf001, "tiny", model_file).first()
+    hold = rq.ridge_holdout_mse(spark, sf001, dataset="tiny").first()
+    assert alone.mse == pytest.approx(hold.test_mse, rel=1e-12)
+    quarantine = spark.read.parquet(str(tmp_path / "run" / "quarantine"))
+    assert set(quarantine.columns) >= {"path", "line_no", "reason"}
