@@ -54,3 +54,30 @@ def test_merge_twice_adds_nothing(spark, tmp_path):
     got = {r.term: (r.df, r.n_docs) for r in incremental.stored_document_frequency(spark, folder).collect()}
     exact = ops.inverse_document_frequency(docs.unionByName(more))
     assert got == {r.term: (r.df, r.n_docs) for r in exact.collect()}
+
+
+def test_daily_counts_keep_late_files(spark, tmp_path):
+    import datetime as dt
+
+    landing = str(tmp_path / "docs")
+    os.makedirs(landing)
+    schema = SCHEMAS["text_docs"]
+
+    def land(name, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    day = dt.datetime(2026, 3, 1, 12, 0)
+    land("p1", [(1, "a", "news", day, "alpha beta")])
+    land("p2", [(2, "b", "news", day + dt.timedelta(days=70), "beta")])
+    # Made up for the test: a file listed 50 days after its modification day.
+    land("p3", [(3, "c", "news", day + dt.timedelta(days=20, hours=-13), "alpha")])
+    result, ckpt = str(tmp_path / "result"), str(tmp_path / "ckpt")
+    stream = jobs.file_stream(spark, landing + "/*", schema)
+    jobs.running_daily_term_counts(stream, result, ckpt)
+    got = {(r.day.isoformat(), r.term): r.tf for r in vt.latest(spark, result).collect()}
+    assert got == {
+        ("2026-03-01", "alpha"): 1,
+        ("2026-03-01", "beta"): 1,
+        ("2026-05-10", "beta"): 1,
+        ("2026-03-20", "alpha"): 1,
+    }
