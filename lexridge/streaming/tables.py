@@ -95,8 +95,3 @@ def applied(spark: SparkSession, folder: str, batch: str) -> bool:
 
 def mark_applied(spark: SparkSession, folder: str, batch: str, version: int) -> None:
     write_small_file(spark, f"{folder.rstrip('/')}/_applied/{batch}", str(version))
-
-
-def next_version(spark: SparkSession, folder: str) -> int:
-    vs = versions(spark, folder)
-    return (vs[-1] + 1) if vs else 1
