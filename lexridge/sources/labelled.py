@@ -16,7 +16,30 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexridge.functions.numbers import is_decimal, is_special_float, strip_space
+from lexridge.functions.numbers import DECIMAL_PATTERN, is_decimal, is_special_float, strip_space
+
+# One field of a valid line: a finite decimal number with optional surrounding white space.
+_FIELD = r"\s*" + DECIMAL_PATTERN.strip("^$") + r"\s*"
+
+
+def valid_line_pattern(d: int) -> str:
+    """A regular expression matching exactly the valid lines of a dataset with ``d`` features."""
+    return rf"^{_FIELD}(?:,{_FIELD}){{{d}}}$"
+
+
+def _is_valid(dims: Mapping[str, int]) -> Column:
+    """Whether ``line`` is valid for its ``dataset``: one compiled regex test per row."""
+    out = F.lit(False)
+    for name, d in dims.items():
+        out = F.when(F.col("dataset") == name, F.col("line").rlike(valid_line_pattern(int(d)))).otherwise(out)
+    return out
+
+
+def _dim(dims: Mapping[str, int]) -> Column:
+    out = F.lit(None).cast("int")
+    for name, d in dims.items():
+        out = F.when(F.col("dataset") == name, F.lit(int(d))).otherwise(out)
+    return out
 
 
 def dims_frame(spark, dims: Mapping[str, int]) -> DataFrame:
@@ -58,16 +81,26 @@ def parse_labelled_lines(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame
 
 
 def scan_labelled_csv(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame:
-    """Valid rows as ``(dataset, split, path, line_no, features, label)``; repeated rows kept."""
-    parsed = parse_labelled_lines(lines, dims)
-    return parsed.where(F.col("reason").isNull()).select(
-        "dataset", "split", "path", "line_no", "features", "label"
+    """Valid rows as ``(dataset, split, path, line_no, features, label)``; repeated rows kept.
+
+    A line is recognised by one regular expression for its dataset and parsed by
+    splitting on commas and casting the array (the cast trims white space), all
+    in compiled code; the same lines as ``parse_labelled_lines`` pass.
+    """
+    numbers = F.split(F.col("line"), ",").cast("array<double>")
+    return lines.where(_is_valid(dims)).select(
+        "dataset",
+        "split",
+        "path",
+        "line_no",
+        F.slice(numbers, 1, _dim(dims)).alias("features"),
+        F.element_at(numbers, -1).alias("label"),
     )
 
 
 def labelled_csv_audit(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame:
     """One row per distinct invalid ``(path, line_no)`` with its reason and how often it was read."""
-    parsed = parse_labelled_lines(lines, dims)
+    parsed = parse_labelled_lines(lines.where(~_is_valid(dims)), dims)
     return (
         parsed.where(F.col("reason").isNotNull())
         .groupBy("path", "line_no")
