@@ -81,3 +81,24 @@ def test_daily_counts_keep_late_files(spark, tmp_path):
         ("2026-05-10", "beta"): 1,
         ("2026-03-20", "alpha"): 1,
     }
+
+
+def test_streaming_test_error_quarantines_and_sums(spark, tmp_path):
+    landing = str(tmp_path / "lines")
+    os.makedirs(landing)
+    schema = SCHEMAS["example_lines"]
+    rows = [
+        ("tiny", "test", "t.csv", 1, "1,2,3,10"),
+        ("tiny", "test", "t.csv", 2, "x,y,z,w"),
+        ("tiny", "test", "t.csv", 3, "1,0,0,2"),
+    ]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, "p1"))
+    models = spark.createDataFrame([("tiny", [1.0, 1.0, 1.0])], "dataset string, beta array<double>")
+    result, quarantine, ckpt = (str(tmp_path / n) for n in ("result", "quarantine", "ckpt"))
+    stream = jobs.file_stream(spark, landing + "/*", schema)
+    jobs.running_test_error(stream, models, {"tiny": 3}, result, quarantine, ckpt)
+    got = jobs.test_error_table(vt.latest(spark, result)).collect()
+    assert [(r.dataset, r.n_rows) for r in got] == [("tiny", 2)]
+    assert got[0].mse == (16.0 + 1.0) / 2
+    bad = spark.read.parquet(quarantine).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(2, "header")]
