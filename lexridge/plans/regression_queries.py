@@ -21,13 +21,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexridge.functions.numbers import csv_line
 from lexridge.operators import regression as reg
 from lexridge.plans.common import DATASET_DIMS, persist_to, table
 from lexridge.session import path_exists, read_small_file, work_path, write_small_file
 from lexridge.sources.labelled import labelled_csv_audit as _audit
 from lexridge.sources.labelled import scan_labelled_csv as _scan
-from lexridge.sources.models import parse_model_lines
+from lexridge.sources.models import parse_model_lines, read_model_line, write_model_line
 
 SERVING_LAM = "0.1"
 
@@ -148,15 +147,10 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, output: str | None = N
     ok = _models(spark, tables_dir).where(F.col("status") == "ok").select("model_path", "beta")
     out = output or work_path(spark, "model_roundtrip")
     keyed = ok.select(F.sha2("model_path", 256).alias("model"), "model_path", "beta")
-    keyed.select("model", csv_line("beta").alias("value")).repartition("model").write.mode(
-        "errorifexists"
-    ).partitionBy("model").text(out)
-    back = spark.read.option("basePath", out).text(out)
-    line = F.regexp_replace("value", r"^\s+|\s+$", "")
-    restored = back.where(line != "").select(
-        F.col("model").cast("string").alias("model"),
-        F.posexplode(F.split(line, ",")).alias("feature_idx", "text"),
-    ).select("model", "feature_idx", F.col("text").cast("double").alias("restored"))
+    write_model_line(keyed.select("model", "beta"), out, mode="errorifexists")
+    restored = read_model_line(spark, out).select(
+        "model", F.posexplode("beta").alias("feature_idx", "restored")
+    )
     values = keyed.select("model", "model_path", F.posexplode("beta").alias("feature_idx", "value"))
     return values.join(restored, ["model", "feature_idx"], "left").select(
         "model_path", F.col("feature_idx").cast("int"), "value", "restored"
