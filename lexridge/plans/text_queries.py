@@ -377,10 +377,14 @@ class CorpusModel:
         self.norms = ops.vector_norms(self.vectors, self.docs)
 
     def units(self) -> DataFrame:
-        """Unit-length document vectors ``(doc_id, term, u)``; documents without terms have none."""
-        return ops.unit_vectors(self.vectors.select("doc_id", "term", "tfidf"), self.norms, "doc_id").select(
-            "doc_id", "term", "u"
-        )
+        """Unit-length document vectors ``(doc_id, term, u)``; documents without terms have none.
+
+        Entries of weight 0 (terms in every document) are left out: they add
+        nothing to any dot product, norm or prefix, and would otherwise join every
+        document with every query.
+        """
+        vectors = self.vectors.where(F.col("tfidf") > 0).select("doc_id", "term", "tfidf")
+        return ops.unit_vectors(vectors, self.norms, "doc_id").select("doc_id", "term", "u")
 
 
 def cosine_similarity(spark: SparkSession, tables_dir: str, a: int | None = None, b: int | None = None) -> DataFrame:
@@ -486,7 +490,8 @@ def _probe_units(spark: SparkSession, tables_dir: str, model: CorpusModel) -> tu
     tf = ops.term_frequency(probes, ["probe_id"], "text")
     pv = ops.tfidf(tf, model.idf.select("term", "idf")).select("probe_id", "term", "tfidf")
     pn = ops.vector_norms(pv, probes.select("probe_id"), key="probe_id")
-    return ops.unit_vectors(pv, pn, "probe_id").select("probe_id", "term", "u"), probes.select("probe_id", "corpus")
+    units = ops.unit_vectors(pv.where(F.col("tfidf") > 0), pn, "probe_id").select("probe_id", "term", "u")
+    return units, probes.select("probe_id", "corpus")
 
 
 def _corpus_scope(probe_corpus: DataFrame, model: CorpusModel):
