@@ -102,3 +102,20 @@ def test_streaming_test_error_quarantines_and_sums(spark, tmp_path):
     assert got[0].mse == (16.0 + 1.0) / 2
     bad = spark.read.parquet(quarantine).collect()
     assert [(r.line_no, r.reason) for r in bad] == [(2, "header")]
+
+
+def test_batch_cutoff_is_utc_in_any_session_time_zone(spark, sf001):
+    from lexridge.plans import stream_queries as stq
+
+    docs = spark.read.parquet(f"{sf001}/text_docs.parquet")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        sizes = [rows.count() for _, rows in stq._split_batches(docs, stq.DEFAULT_CUTOFF)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    import datetime as dt
+
+    cut = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    before = sum(1 for r in docs.select("mtime").collect() if r.mtime.replace(tzinfo=dt.timezone.utc) < cut)
+    assert sizes == [before, docs.count() - before]
