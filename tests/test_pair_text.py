@@ -67,3 +67,28 @@ def test_audit_lists_repeated_terms_and_bad_lines(spark):
     df = spark.createDataFrame(rows, "set_path string, part_file string, line_no long, line string")
     got = {(r.set_path, r.line_no, r.reason) for r in score_line_audit(df).collect()}
     assert got == {("s", 1, "repeated_term"), ("s", 2, "repeated_term"), ("s", 4, "blank"), ("s", 5, "malformed")}
+
+
+def test_any_term_and_value_round_trip(spark, tmp_path):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.characters(blacklist_categories=("Cs",))
+    entries = st.dictionaries(
+        st.text(alphabet=alphabet, min_size=1, max_size=8),
+        st.floats(allow_nan=False, allow_infinity=False, width=64),
+        min_size=1,
+        max_size=6,
+    )
+    counter = iter(range(1000))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(values=entries)
+    def check(values):
+        df = spark.createDataFrame(list(values.items()), "term string, score double")
+        out = str(tmp_path / f"s{next(counter)}")
+        write_pair_text(df, out)
+        back = {r.term: r.score for r in scan_term_scores(read_pair_text(spark, out)).collect()}
+        assert back == values
+
+    check()
