@@ -341,3 +341,20 @@ def _sql_type(v) -> str:
 def literal_beta(beta: np.ndarray) -> Column:
     """A coefficient vector as an array literal column."""
     return _literal(beta)
+
+
+def combine(parts: Sequence[Moments]) -> Moments:
+    """Moments of the union of row sets, from their moments and row counts."""
+    n = sum(p.n_rows for p in parts)
+    if n == 0:
+        raise ValueError("no rows to combine")
+
+    def mix(attr):
+        return sum(getattr(p, attr) * (p.n_rows / n) for p in parts)
+
+    return Moments(gram=mix("gram"), xy=mix("xy"), yy=float(mix("yy")), n_rows=n)
+
+
+def mean_squared_error_of(m: Moments, beta: np.ndarray) -> float:
+    """``mean((y - x.beta)^2)`` over the rows behind ``m``."""
+    return m.objective(beta, 0.0)

@@ -760,3 +760,54 @@ def ridge_train_test_job(
         [(dataset, float(lam), int(summary["iterations"]), bool(summary["converged"]), moments.objective(beta, lam), value)],
         "dataset string, lam double, iterations int, converged boolean, train_objective double, test_mse double",
     )
+
+
+# ---------------------------------------------------------------- cross-validation
+
+
+def fold_of(k: int) -> F.Column:
+    """Fold ``0..k-1`` of a labelled line, by a hash of its file and line number.
+
+    Repeated reads of one line share a fold, so no line is both trained on and
+    validated against.
+    """
+    return F.pmod(F.xxhash64("path", "line_no"), F.lit(k)).cast("int")
+
+
+def ridge_cross_validation(
+    spark: SparkSession,
+    tables_dir: str,
+    grid: Sequence[float] = DEFAULT_LAMBDAS,
+    k: int = 5,
+    max_iter: int = 100,
+    eps: float = 0.01,
+) -> DataFrame:
+    """k-fold cross-validated error of ridge training per dataset and lambda, and the best lambda.
+
+    One pass gets the second moments of every (dataset, fold) of the training
+    split. For each fold, training uses the moments of the other folds combined
+    (weighted by row counts) and the validation error is evaluated on the fold's
+    own moments, so no row is read again. ``valid_mse`` is the mean over folds
+    of the per-fold error; ``best`` marks the lowest, ties to the smaller lambda.
+    """
+    rows = _rows(spark, tables_dir, "train").withColumn("fold", fold_of(k))
+    flat = reg.second_moments(rows, ["dataset", "fold"]).collect()
+    per: dict[str, dict[int, reg.Moments]] = {}
+    for r in flat:
+        per.setdefault(r["dataset"], {})[r["fold"]] = reg.Moments.from_flat(r["moments"], r["n_rows"])
+    out = []
+    for ds in sorted(per):
+        folds = per[ds]
+        for lam in grid:
+            errors = []
+            for f in sorted(folds):
+                rest = [m for g, m in folds.items() if g != f]
+                if not rest:
+                    continue
+                fit = reg.train_on_moments(reg.combine(rest), float(lam), max_iter, eps)
+                errors.append(reg.mean_squared_error_of(folds[f], fit.beta))
+            if errors:
+                out.append((ds, float(lam), len(errors), float(np.mean(errors))))
+    scored = spark.createDataFrame(out, "dataset string, lam double, folds int, valid_mse double")
+    w = Window.partitionBy("dataset").orderBy(F.col("valid_mse").asc(), F.col("lam").asc())
+    return scored.withColumn("best", F.row_number().over(w) == 1)

@@ -101,3 +101,25 @@ def test_each_half_runs_alone(spark, sf001, tmp_path):
     assert alone.mse == pytest.approx(hold.test_mse, rel=1e-12)
     quarantine = spark.read.parquet(str(tmp_path / "run" / "quarantine"))
     assert set(quarantine.columns) >= {"path", "line_no", "reason"}
+
+
+def test_cross_validation_matches_a_plain_loop(spark, sf001):
+    rows = rq._rows(spark, sf001, "train", "energy").withColumn("fold", rq.fold_of(3)).toPandas()
+    x = np.array([list(v) for v in rows["features"]])
+    y = rows["label"].to_numpy()
+    folds = rows["fold"].to_numpy()
+    errors = []
+    for f in range(3):
+        tr, va = folds != f, folds == f
+        beta, _, _ = _brute_force_train(x[tr], y[tr], 0.1, 100, 0.01)
+        errors.append(np.mean((y[va] - x[va] @ beta) ** 2))
+    got = rq.ridge_cross_validation(spark, sf001, grid=(0.1,), k=3).where("dataset = 'energy'").first()
+    assert got.folds == 3
+    assert got.valid_mse == pytest.approx(np.mean(errors), rel=1e-6)
+
+
+def test_cross_validation_marks_one_best(spark, sf001):
+    rows = rq.ridge_cross_validation(spark, sf001, k=4).collect()
+    for ds in {r.dataset for r in rows}:
+        mine = [r for r in rows if r.dataset == ds]
+        assert len(mine) == 5 and sum(r.best for r in mine) == 1
