@@ -47,3 +47,28 @@ def test_idf_counts_every_row(spark, listing):
     got = {r.term: (r.df, r.n_docs) for r in tq.doc_frequency(spark, listing).collect()}
     assert got["hello"] == (5, 8)
     assert got["there"] == (1, 8)
+
+
+def test_requested_pairs(spark, listing):
+    import os
+
+    folder = listing
+    reqs = [
+        (10, 1, 2, T),
+        (11, 2, 1, T + dt.timedelta(hours=1)),  # reversed
+        (12, 1, 2, T + dt.timedelta(hours=2)),  # repeated
+        (13, 6, 6, T),  # self pair
+        (14, 1, None, T),  # no right document
+        (15, 1, 99, T),  # unknown id
+        (16, 4, 1, T),  # an empty document has norm 0
+    ]
+    spark.createDataFrame(reqs, SCHEMAS["doc_pairs"]).coalesce(1).write.parquet(os.path.join(folder, "doc_pairs.parquet"))
+    sims = {r.pair_id: r.similarity for r in tq.cosine_pairs(spark, folder).collect()}
+    assert len(sims) == 7
+    assert sims[10] == sims[11] == sims[12] == pytest.approx(1.0)  # same words in both files
+    assert sims[13] == pytest.approx(1.0)
+    assert sims[14] is None and sims[15] is None and sims[16] is None
+    stored = {(r.doc_lo, r.doc_hi): (r.requests, r.last_requested_at) for r in tq.doc_pair_similarity(spark, folder).collect()}
+    assert stored[(1, 2)][0] == 3
+    assert stored[(1, 2)][1] == T + dt.timedelta(hours=2)
+    assert (1, None) not in stored and len(stored) == 4
