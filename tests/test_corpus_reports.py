@@ -72,3 +72,26 @@ def test_requested_pairs(spark, listing):
     assert stored[(1, 2)][0] == 3
     assert stored[(1, 2)][1] == T + dt.timedelta(hours=2)
     assert (1, None) not in stored and len(stored) == 4
+
+
+def test_line_selection(spark, tmp_path):
+    lines = [("a.log", 1, "Alpha beta"), ("a.log", 2, ""), ("b.log", 1, "beta  \t"), ("c.log", 1, "gamma")]
+    folder = tmp_path / "t"
+    spark.createDataFrame(lines, SCHEMAS["text_lines"]).coalesce(1).write.parquet(str(folder / "text_lines.parquet"))
+    picked = tq.scan_text_lines(spark, str(folder), ["a.log", "a.log", "missing.log"]).collect()
+    assert sorted((r.line_no, r.line) for r in picked) == [(1, "Alpha beta"), (2, "")]
+    assert tq.scan_text_lines(spark, str(folder), "b.log, c.log").count() == 2
+    assert {r.line for r in tq.scan_text_lines(spark, str(folder)).collect()} >= {"beta  \t"}
+
+
+def test_probes_stay_in_their_corpus(spark, listing):
+    import os
+
+    probes = [(1, T, "mail", "hello world"), (2, T, None, "hello world"), (3, T, "legal", "hello"), (4, T, None, None)]
+    spark.createDataFrame(probes, SCHEMAS["probe_texts"]).coalesce(1).write.parquet(os.path.join(listing, "probe_texts.parquet"))
+    got = {}
+    for r in tq.probe_nearest_docs(spark, listing).collect():
+        got.setdefault(r.probe_id, []).append(r.doc_id)
+    assert set(got[1]) == {6, 7}  # only mail documents
+    assert set(got[2]) == {1, 2, 6, 7}  # every document sharing a term
+    assert 3 not in got and 4 not in got  # no document in that corpus; no text
