@@ -123,3 +123,17 @@ def test_cross_validation_marks_one_best(spark, sf001):
     for ds in {r.dataset for r in rows}:
         mine = [r for r in rows if r.dataset == ds]
         assert len(mine) == 5 and sum(r.best for r in mine) == 1
+
+
+def test_train_job_fails_without_valid_rows(spark, tmp_path):
+    from lexridge.sources.tables import SCHEMAS
+
+    # Made-up lines for the test: a header, a blank line and a short record.
+    rows = [("tiny", "train", "t.csv", 1, "a,b,c,y"), ("tiny", "train", "t.csv", 2, ""), ("tiny", "train", "t.csv", 3, "1,2")]
+    folder = tmp_path / "t"
+    spark.createDataFrame(rows, SCHEMAS["example_lines"]).coalesce(1).write.parquet(str(folder / "example_lines.parquet"))
+    run = tmp_path / "run"
+    with pytest.raises(ValueError):
+        rq.ridge_train_job(spark, str(folder), dataset="tiny", run_folder=str(run))
+    reasons = sorted(r.reason for r in spark.read.parquet(str(run / "quarantine")).collect())
+    assert reasons == ["blank", "field_count", "header"]
