@@ -137,3 +137,14 @@ def test_train_job_fails_without_valid_rows(spark, tmp_path):
         rq.ridge_train_job(spark, str(folder), dataset="tiny", run_folder=str(run))
     reasons = sorted(r.reason for r in spark.read.parquet(str(run / "quarantine")).collect())
     assert reasons == ["blank", "field_count", "header"]
+
+
+def test_model_file_of_the_wrong_length_is_refused(spark, sf001, tmp_path):
+    bad = tmp_path / "beta"
+    bad.write_text("0.5,1.5\n")  # tiny needs three coefficients
+    with pytest.raises(ValueError):
+        rq.ridge_test_model_file(spark, sf001, "tiny", str(bad))
+    empty = tmp_path / "empty"
+    empty.write_text("")
+    with pytest.raises(ValueError):
+        rq.ridge_test_model_file(spark, sf001, "tiny", str(empty))
