@@ -164,3 +164,23 @@ def test_length_mismatch_raises(spark):
     df = spark.createDataFrame([([1.0, 2.0], 1.0, [1.0])], "features array<double>, label double, beta array<double>")
     with pytest.raises(Exception):
         reg.add_predictions(df).collect()
+
+
+def test_model_lines_round_trip_exactly(spark, tmp_path):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from lexridge.sources.models import read_model_line, write_model_line
+
+    counter = iter(range(1000))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(betas=st.lists(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=6), min_size=1, max_size=3))
+    def check(betas):
+        models = spark.createDataFrame([(f"m{i}", b) for i, b in enumerate(betas)], "model string, beta array<double>")
+        out = str(tmp_path / f"models{next(counter)}")
+        write_model_line(models, out, mode="errorifexists")
+        back = {r.model: r.beta for r in read_model_line(spark, out).collect()}
+        assert back == {f"m{i}": b for i, b in enumerate(betas)}
+
+    check()
