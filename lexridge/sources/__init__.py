@@ -1,7 +1,7 @@
 """Readers and writers for the raw inputs of the text and regression jobs."""
 
 from lexridge.sources.tables import SCHEMAS, read_table
-from lexridge.sources.text import scan_text_lines, scan_text_corpus, read_line_files, read_corpus_folder
+from lexridge.sources.text import scan_text_lines, scan_text_corpus, read_line_files, read_corpus_folder, numbered_lines
 from lexridge.sources.scores import scan_term_scores, score_line_audit, write_pair_text, read_pair_text
 from lexridge.sources.labelled import scan_labelled_csv, labelled_csv_audit, parse_labelled_lines
 from lexridge.sources.models import parse_model_lines, model_coefficients, write_model_line, read_model_line
@@ -13,6 +13,7 @@ __all__ = [
     "scan_text_corpus",
     "read_line_files",
     "read_corpus_folder",
+    "numbered_lines",
     "scan_term_scores",
     "score_line_audit",
     "write_pair_text",
