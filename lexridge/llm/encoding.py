@@ -22,9 +22,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 # White space as the split pattern has it: Python's, without the separators U+001C to U+001F.
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_NEEDS_SCAN = re.compile(r"\s\s|\0")
+_NEEDS_SCAN = re.compile(r"\s\s")
 _LONGEST_KEPT = 12
-_MOST_KEPT = 300_000
+_MOST_KEPT = 700_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -73,7 +73,7 @@ class Encoder:
         """The ids as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if _NEEDS_SCAN.search(text):
+        if "\0" in text or _NEEDS_SCAN.search(text):
             parts = _STRETCH.findall(text)
         else:
             parts = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexridge.llm.byte_bpe import decode, encode
 from lexridge.llm.encoding import default_tokenizer
 from lexridge.llm.packing import pack
+from lexridge.llm.simhash import near_duplicates
 from lexridge.llm.token_files import read_token_files, write_token_files
+from lexridge.llm.warc import read_archives, write_archives
 from lexridge.session import work_path
 from lexridge.sources.tables import read_table
 
@@ -25,3 +28,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the smallest doc_id of its near-duplicate group."""
+    found = near_duplicates(read_table(spark, tables_dir, "documents"), words=3, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("group_id").alias("component_id"))
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes and decodes the corpus and returns digests of the ids and of the decoded bytes."""
+    ranks = default_tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode(encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the pages as web archives and returns what the archives say of each page when read."""
+    path = work_path(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
