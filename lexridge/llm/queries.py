@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexridge.llm import language_id, quality_rules, toxicity
 from lexridge.llm.byte_bpe import decode, encode
 from lexridge.llm.encoding import default_tokenizer
+from lexridge.llm.license_scan import scan
+from lexridge.llm.minhash import fingerprints_with_edits
 from lexridge.llm.packing import pack
 from lexridge.llm.simhash import near_duplicates
 from lexridge.llm.token_files import read_token_files, write_token_files
+from lexridge.llm.training import labelled_sample
 from lexridge.llm.warc import read_archives, write_archives
 from lexridge.session import work_path
 from lexridge.sources.tables import read_table
 
+TEXTS_PER_LANGUAGE = 1500
+TEXTS_PER_TOXICITY = 1500
+TOXIC_FROM = 0.7
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, from a checksum of its id; null without an id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
 
 def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the corpus as token-id files and returns each document's place and checksum read back."""
@@ -53,3 +66,50 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicts each document's language; learns from the labels of three quarters of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.learn(labelled_sample(docs.where(fold(4) != 2), "lang", TEXTS_PER_LANGUAGE))
+    return language_id.identify(docs, model).select(
+        "doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts of each document and whether the quality rules, learned from the labels, keep it."""
+    path = work_path(spark, "quality")
+    quality_rules.with_counts(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text").write.parquet(path)
+    counted = spark.read.parquet(path)
+    rules = quality_rules.learn(counted.join(read_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id"))
+    counts = [F.col(f"counts.{name}") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return counted.select("doc_id", *counts, quality_rules.base_failed().alias("base_failed"), quality_rules.kept(rules).alias("kept"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MinHash fingerprints of each document and of an edited form, with their likeness."""
+    return fingerprints_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learns from a bounded sample of the labelled documents in two of three folds."""
+    marked = docs.where(fold(3) != 1).select("doc_id", "text").join(labels.select("doc_id", "toxic").distinct(), "doc_id")
+    rows = labelled_sample(marked, "toxic", TEXTS_PER_TOXICITY).where("text is not null").orderBy("label", "text").collect()
+    return toxicity.learn([row["text"] for row in rows], [row["label"] for row in rows])
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores each document's toxicity; learns from the labels of two thirds of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.with_score(docs, model, "score").select(
+        "doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license phrases and notices in each document."""
+    return scan(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word", F.col("phrase_labels").alias("base_labels"), "labels", "score"
+    )
