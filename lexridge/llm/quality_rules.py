@@ -44,7 +44,6 @@ def with_counts(docs: DataFrame, name: str = "counts") -> DataFrame:
     """
     columns, text = docs.columns, F.coalesce("text", F.lit(""))
     words, runs, ordered, starts, lines = (f"{name}_{part}" for part in ("words", "runs", "ordered", "starts", "lines"))
-    col = F.col
     split = docs.select("*", F.array_remove(F.split(text, _SPACE), "").alias(words)).select(
         "*",
         F.when(
@@ -73,7 +72,9 @@ def with_counts(docs: DataFrame, name: str = "counts") -> DataFrame:
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
     assert list(counts) == _COUNTS
-    return found.select(*(col(f"`{c}`") for c in columns), F.struct(*(value.cast("long").alias(n) for n, value in counts.items())).alias(name))
+    # As a generated column, the counts are computed once, however often a later filter names them.
+    counted = F.explode(F.array(F.struct(*(value.cast("long").alias(n) for n, value in counts.items()))))
+    return found.select(*(F.col(f"`{column}`") for column in columns), counted.alias(name))
 
 
 def _feature(feature: str, counts: str) -> Column:

@@ -19,7 +19,7 @@ from lexridge.session import work_path
 from lexridge.sources.tables import read_table
 
 TEXTS_PER_LANGUAGE = 1500
-TEXTS_PER_TOXICITY = 1500
+TOXIC_TEXTS, OTHER_TEXTS = 1000, 3000
 TOXIC_FROM = 0.7
 
 
@@ -95,7 +95,10 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learns from a bounded sample of the labelled documents in two of three folds."""
     marked = docs.where(fold(3) != 1).select("doc_id", "text").join(labels.select("doc_id", "toxic").distinct(), "doc_id")
-    rows = labelled_sample(marked, "toxic", TEXTS_PER_TOXICITY).where("text is not null").orderBy("label", "text").collect()
+    sample = labelled_sample(marked.where("toxic = 1"), "toxic", TOXIC_TEXTS).union(
+        labelled_sample(marked.where("toxic = 0"), "toxic", OTHER_TEXTS)
+    )
+    rows = sample.where("text is not null").orderBy("label", "text").collect()
     return toxicity.learn([row["text"] for row in rows], [row["label"] for row in rows])
 
 
