@@ -28,7 +28,7 @@ SHARPNESS = 2  # the power of the kernel: a positive-definite kernel's powers ar
 STEMS = (4, 5, 6)  # letters of a landmark after the mark of the word's start
 COVERED = 3  # landmarks that a toxic text is to have, where it has as many
 TOXIC_LANDMARKS = 64
-COMMON_LANDMARKS = 16
+COMMON_LANDMARKS = 4
 _LONGEST = 32
 _MOST_KEPT = 700_000
 _SENTENCE = re.compile(r"[.!?\n]+\s")
