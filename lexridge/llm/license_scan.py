@@ -94,7 +94,8 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
 
     # A row without a run stands for the document itself, so that one without any hit is kept.
     found = docs.select("doc_id", "text").mapInArrow(all_runs, ", ".join(f"{name} long" for name in _RUNS))
-    hits = found.join(of_notice, "run", "left").where("notice is not null or run is null")
+    # The notices are a fixed list of a few dozen runs, so they go to the documents.
+    hits = found.join(F.broadcast(of_notice), "run", "left").where("notice is not null or run is null")
     votes = hits.groupBy("row", "notice", (F.col("place") - F.col("at")).alias("diagonal")).agg(
         F.count("at").alias("votes"), F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words")
     )
@@ -102,7 +103,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > MAX_SHIFT, F.lit(True))
     spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(in_order))
     in_span = Window.partitionBy("row", "notice", "span")
-    known = spans.join(about, "notice", "left").withColumn("share", F.least(F.sum("votes").over(in_span) / F.col("n_runs"), F.lit(1.0)))
+    known = spans.join(F.broadcast(about), "notice", "left").withColumn("share", F.least(F.sum("votes").over(in_span) / F.col("n_runs"), F.lit(1.0)))
     place = F.when(F.col("exact") & (F.col("votes") == F.col("n_runs")), F.col("diagonal"))
     good = place.isNotNull() | ~F.col("exact") & (F.col("share") >= MIN_SHARE)
     joined = lambda labels: F.array_join(F.sort_array(F.collect_set(labels)), ",")
