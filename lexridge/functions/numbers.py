@@ -9,11 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A finite decimal literal: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal literal: optional sign, digits with an optional point, optional exponent.
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# The whole text; unlike $, \z does not match before a line end.
+DECIMAL_PATTERN = rf"^{DECIMAL}\z"
 
 # The non-finite spellings a float parser accepts: nan, inf, infinity, any case, signed.
-SPECIAL_FLOAT_PATTERN = r"^[+-]?(?i)(nan|inf|infinity)$"
+SPECIAL_FLOAT_PATTERN = r"^[+-]?(?i)(nan|inf|infinity)\z"
 
 
 def strip_space(c: Column) -> Column:
@@ -21,14 +24,19 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def is_finite(value: Column) -> Column:
+    """True for a number that is neither null, nan nor infinite."""
+    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+
+
 def is_decimal(c: Column) -> Column:
     """True when the (already trimmed) text is a finite decimal number."""
-    return c.rlike(DECIMAL_PATTERN)
+    return c.rlike(DECIMAL_PATTERN) & is_finite(c.try_cast("double"))
 
 
 def is_special_float(c: Column) -> Column:
-    """True when the (already trimmed) text spells nan or infinity."""
-    return c.rlike(SPECIAL_FLOAT_PATTERN)
+    """True when the (already trimmed) text spells nan or infinity, or a number beyond a double's range."""
+    return c.rlike(SPECIAL_FLOAT_PATTERN) | (c.rlike(DECIMAL_PATTERN) & ~is_finite(c.try_cast("double")))
 
 
 @F.pandas_udf(T.StringType())

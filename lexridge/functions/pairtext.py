@@ -16,14 +16,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexridge.functions.numbers import is_finite
+
+# Four hexadecimal digits of a character, which no surrogate is.
+_HEX4 = r"(?:[0-9a-ce-fA-CE-F][0-9a-fA-F]{3}|[dD][0-7][0-9a-fA-F]{2})"
+
 # One escape or one plain character inside the quotes of a term.
-_TERM_UNIT = r"[^'\\]|\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\\\|\\'"
+_TERM_UNIT = (
+    rf"[^'\\]|\\x[0-9a-fA-F]{{2}}|\\u{_HEX4}"
+    rf"|\\U(?:0000{_HEX4}|000[1-9a-fA-F][0-9a-fA-F]{{4}}|0010[0-9a-fA-F]{{4}})|\\\\|\\'"
+)
 
 # A decimal integer or float literal with optional sign and exponent (no nan, no inf).
 _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # The whole line: parenthesis, optional u, quoted term, comma, spaces, number, optional L.
-LINE_PATTERN = rf"^\(u?'((?:{_TERM_UNIT})*)', *({_NUMBER})L?\)$"
+LINE_PATTERN = rf"^\(u?'((?:{_TERM_UNIT})*)', *({_NUMBER})L?\)\z"
 
 _UNIT_SPLIT = r"(?s)\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\\\|\\'|."
 
@@ -48,13 +56,13 @@ def decode_escaped(body: Column) -> Column:
 def parse_pair_line(line: Column | str) -> Column:
     """A struct ``(ok, term, score)``; ``ok`` is false for any line that is not well-formed."""
     col = F.col(line) if isinstance(line, str) else line
-    ok = col.rlike(LINE_PATTERN)
     body = F.regexp_extract(col, LINE_PATTERN, 1)
-    number = F.regexp_extract(col, LINE_PATTERN, 2)
+    number = F.regexp_extract(col, LINE_PATTERN, 2).try_cast("double")
+    ok = F.when(col.isNotNull(), col.rlike(LINE_PATTERN) & is_finite(number))
     return F.struct(
         ok.alias("ok"),
         F.when(ok, decode_escaped(body)).alias("term"),
-        F.when(ok, number.cast("double")).alias("score"),
+        F.when(ok, number).alias("score"),
     )
 
 

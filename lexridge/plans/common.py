@@ -10,22 +10,8 @@ from lexridge.sources.tables import read_table
 DATASET_DIMS = {"sensors": 50, "prices": 12, "energy": 8, "tiny": 3}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large table already arrives in many splits and is left alone; a small file
-    stored as a single row group would otherwise be processed by one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    df = read_table(spark, tables_dir, name)
-    return spread(df) if spread_rows else df
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
 
 
 def persist_to(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:

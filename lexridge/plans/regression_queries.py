@@ -13,6 +13,7 @@ over the rows) and runs gradient descent on them; see
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -32,7 +33,7 @@ SERVING_LAM = "0.1"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "example_lines", spread_rows=True)
+    return table(spark, tables_dir, "example_lines")
 
 
 def _rows(spark: SparkSession, tables_dir: str, split: str | None = None, dataset: str | None = None) -> DataFrame:
@@ -340,8 +341,6 @@ g AS (SELECT model_path, i, avg(-2 * r * features[i]) + 2 * any_value(lam) * any
 SELECT model_path, (i - 1)::INTEGER AS feature_idx, gradient, gradient + 1e-4 * (xx + lam) AS forward_difference,
        1e-4 * (xx + lam) AS difference FROM g"""
 
-# Trial steps 0.6**j for j = 0 .. LADDER; 0.6**80 is about 2e-18.
-LADDER = 80
 
 
 def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,8 +349,8 @@ def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     Two aggregates over the rows: the gradient ``g`` at each model, then the
     three means that fix the objective along the whole line,
     ``F(beta - t g) = mean(r^2) + 2 t mean(r x.g) + t^2 mean((x.g)^2) + lam |beta - t g|^2``.
-    The ladder of trial steps ``0.6**j`` is then evaluated on one row per model,
-    and the first step passing the sufficient-decrease test is kept.
+    The sufficient-decrease test then reads ``t c <= (1 - a) |g|^2`` with the curvature ``c``,
+    which gives the first passing ``j`` of ``t = 0.6**j`` directly, however steep the model.
     """
     scored = _train_scored(spark, tables_dir)
     grads = _gradients(scored).select("model_path", "lam", "beta", "mse", "gradient")
@@ -365,8 +364,14 @@ def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     line = along.groupBy("model_path").agg(
         F.avg(F.col("r") * F.col("xg")).alias("r_xg"), F.avg(F.col("xg") * F.col("xg")).alias("xg_xg")
     )
-    steps = F.explode(F.sequence(F.lit(0), F.lit(LADDER))).alias("j")
-    ladder = line.join(grads, "model_path").select("*", steps).withColumn("t", F.pow(F.lit(reg.SHRINK_B), F.col("j")))
+    norm = F.aggregate("gradient", F.lit(0.0), lambda acc, v: acc + v * v)
+    bends = line.join(grads, "model_path").withColumn("curvature", F.col("xg_xg") + F.col("lam") * norm)
+    bound = F.lit(1.0 - reg.ARMIJO_A) * norm
+    shrinks = F.ceil(F.ln(bound / F.col("curvature")) / F.lit(math.log(reg.SHRINK_B)))
+    first_step = F.when((norm == 0) | (F.col("curvature") <= bound), F.lit(0)).otherwise(shrinks)
+    # The logarithm may be off by a rounding error, so the steps beside it are tried too.
+    steps = F.explode(F.sequence(F.greatest(first_step - 1, F.lit(0)), first_step + 1)).alias("j")
+    ladder = bends.select("*", steps).withColumn("t", F.pow(F.lit(reg.SHRINK_B), F.col("j")))
     lam, t = F.col("lam"), F.col("t")
     moved = F.zip_with("beta", "gradient", lambda b, g: b - t * g)
     gg = F.aggregate("gradient", F.lit(0.0), lambda acc, v: acc + v * v)
@@ -378,8 +383,9 @@ def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("mse") + lam * _penalty()).alias("objective_before"),
         (mse_after + lam * F.aggregate(moved, F.lit(0.0), lambda acc, v: acc + v * v)).alias("objective_after"),
         gg.alias("grad_norm_sq"),
+        "curvature",
     )
-    passing = F.col("objective_after") <= F.col("objective_before") - F.lit(reg.ARMIJO_A) * F.col("t") * F.col("grad_norm_sq")
+    passing = F.col("t") * F.col("curvature") <= F.lit(1.0 - reg.ARMIJO_A) * F.col("grad_norm_sq")
     first = Window.partitionBy("model_path").orderBy("j")
     chosen = judged.where(passing | (F.col("grad_norm_sq") == 0)).withColumn("_n", F.row_number().over(first)).where("_n = 1")
     return chosen.select(
@@ -396,7 +402,7 @@ g AS (SELECT model_path, list(g ORDER BY i) AS grad FROM gi GROUP BY model_path)
 b AS (SELECT model_path, any_value(lam) AS lam, any_value(beta) AS beta, avg(r * r) AS mse FROM sr GROUP BY model_path),
 tr AS (SELECT sr.model_path, j, pow(0.6, j) AS t,
               avg(pow(sr.r + pow(0.6, j) * list_sum(list_transform(list_zip(sr.features, g.grad), lambda p: p[1] * p[2])), 2)) AS mse_after
-       FROM sr JOIN g USING (model_path), range(0, {LADDER + 1}) s(j) GROUP BY sr.model_path, j),
+       FROM sr JOIN g USING (model_path), range(0, 81) s(j) GROUP BY sr.model_path, j),
 jd AS (SELECT tr.model_path, j, t, b.mse + b.lam * list_sum(list_transform(b.beta, lambda v: v * v)) AS objective_before,
               mse_after + b.lam * list_sum(list_transform(list_zip(b.beta, g.grad), lambda p: pow(p[1] - t * p[2], 2))) AS objective_after,
               list_sum(list_transform(g.grad, lambda v: v * v)) AS grad_norm_sq

@@ -24,11 +24,11 @@ TERMS_TEXT = duckdb_terms("text")
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "text_docs", spread_rows=True)
+    return table(spark, tables_dir, "text_docs")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "text_lines", spread_rows=True)
+    return table(spark, tables_dir, "text_lines")
 
 
 # ---------------------------------------------------------------- sources

@@ -16,15 +16,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexridge.functions.numbers import DECIMAL_PATTERN, is_decimal, is_special_float, strip_space
+from lexridge.functions.numbers import DECIMAL, is_decimal, is_finite, is_special_float, strip_space
 
 # One field of a valid line: a finite decimal number with optional surrounding white space.
-_FIELD = r"\s*" + DECIMAL_PATTERN.strip("^$") + r"\s*"
+_FIELD = r"\s*" + DECIMAL + r"\s*"
 
 
 def valid_line_pattern(d: int) -> str:
     """A regular expression matching exactly the valid lines of a dataset with ``d`` features."""
-    return rf"^{_FIELD}(?:,{_FIELD}){{{d}}}$"
+    return rf"^{_FIELD}(?:,{_FIELD}){{{d}}}\z"
 
 
 def _is_valid(dims: Mapping[str, int]) -> Column:
@@ -32,7 +32,13 @@ def _is_valid(dims: Mapping[str, int]) -> Column:
     out = F.lit(False)
     for name, d in dims.items():
         out = F.when(F.col("dataset") == name, F.col("line").rlike(valid_line_pattern(int(d)))).otherwise(out)
-    return out
+    # Only a long exponent or a very long number can be beyond a double's range.
+    in_range = F.when(F.col("line").rlike(r"[eE][+-]?[0-9]{3}|[0-9]{300}"), F.forall(_numbers(), is_finite)).otherwise(True)
+    return F.coalesce(out & in_range, F.lit(False))
+
+
+def _numbers() -> Column:
+    return F.split(F.col("line"), ",").try_cast("array<double>")
 
 
 def _dim(dims: Mapping[str, int]) -> Column:
@@ -74,7 +80,7 @@ def parse_labelled_lines(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame
     )
     staged = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    numbers = F.transform("fields", lambda f: f.cast("double"))
+    numbers = F.transform("fields", lambda f: f.try_cast("double"))
     return staged.withColumn(
         "features", F.when(valid, F.slice(numbers, 1, F.col("d")))
     ).withColumn("label", F.when(valid, F.element_at(numbers, -1)))
@@ -87,7 +93,7 @@ def scan_labelled_csv(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame:
     splitting on commas and casting the array (the cast trims white space), all
     in compiled code; the same lines as ``parse_labelled_lines`` pass.
     """
-    numbers = F.split(F.col("line"), ",").cast("array<double>")
+    numbers = _numbers()
     return lines.where(_is_valid(dims)).select(
         "dataset",
         "split",

@@ -1,20 +1,20 @@
 """Stored term statistics kept current batch by batch.
 
-``merge_document_frequency`` keeps a document-frequency table ``(term, df)``
-with the document count under a null term, as a versioned table. Each named
-batch of documents adds its counts by term (new terms inserted) and is
-recorded; a batch already applied -- by name, or by its version being complete
--- adds nothing. ``refresh_document_vectors`` also keeps the per-document term
-counts of every batch and rewrites the stored TF-IDF vectors after each batch,
-since a new batch changes N and therefore every IDF.
+Every named batch of documents stores its own partial counts; the statistics are their sums.
+Batches can arrive in any order, and a batch that is applied again replaces nothing and adds
+nothing. A new batch changes N and therefore every IDF, so the stored TF-IDF vectors are written
+anew after each.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexridge.operators import text as ops
+from lexridge.session import path_exists
 from lexridge.streaming import tables as vt
 
 
@@ -24,51 +24,49 @@ def _batch_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return dfs.select("term", F.col("df").cast("long")).unionByName(n.select("term", F.col("df").cast("long")))
 
 
-def merge_document_frequency(
-    spark: SparkSession, docs: DataFrame, folder: str, batch: str, sequence: int, text_col: str = "content"
-) -> bool:
-    """Add one batch's document frequencies to the stored table at ``folder``.
+def _batch_path(folder: str, batch: str) -> str:
+    return f"{folder.rstrip('/')}/batch={quote(batch, safe='')}"
+
+
+def merge_document_frequency(spark: SparkSession, docs: DataFrame, folder: str, batch: str, text_col: str = "content") -> bool:
+    """Add one batch's document frequencies to those stored at ``folder``.
 
-    ``sequence`` is the batch's position (1, 2, ...), which becomes the version it
-    writes. Returns False when the batch was already applied.
+    Returns False when the batch was already applied. An attempt that was cut short is redone.
     """
-    if vt.applied(spark, folder, batch) or sequence in vt.versions(spark, folder):
+    path = _batch_path(folder, batch)
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return False
-    vt.add_counts(spark, folder, _batch_counts(docs, text_col), ["term"], ["df"], sequence)
-    vt.mark_applied(spark, folder, batch, sequence)
+    _batch_counts(docs, text_col).write.mode("overwrite").parquet(path)
     return True
 
 
 def stored_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """``(term, df, n_docs, idf)`` of the latest stored version."""
-    stored = vt.latest(spark, folder)
+    """``(term, df, n_docs, idf)`` over all stored batches."""
+    stored = spark.read.parquet(folder).groupBy("term").agg(F.sum("df").alias("df"))
     n = stored.where(F.col("term").isNull()).select(F.col("df").alias("n_docs"))
     dfs = stored.where(F.col("term").isNotNull()).select("term", "df")
     return ops.idf_from_counts(dfs, n).select("term", "df", "n_docs", "idf")
 
 
 def refresh_document_vectors(
-    spark: SparkSession,
-    docs: DataFrame,
-    folder: str,
-    batch: str,
-    sequence: int,
-    key: str = "doc_id",
-    text_col: str = "content",
+    spark: SparkSession, docs: DataFrame, folder: str, batch: str, key: str = "doc_id", text_col: str = "content"
 ) -> None:
     """Apply one batch: merge its df, store its per-document TF, rewrite all vectors.
 
-    Layout under ``folder``: ``df/`` (versioned document frequencies), ``tf/batch=<name>/``
-    (term counts of each batch's distinct documents, overwritten on a rerun) and
-    ``vectors/`` (versioned ``(doc_id, term, tf, idf, tfidf)``).
+    Layout under ``folder``: ``df/`` and ``tf/`` (the counts of each batch) and ``vectors/``
+    (versioned ``(doc_id, term, tf, idf, tfidf)``). A document that an earlier batch listed keeps
+    the terms stored then.
     """
     root = folder.rstrip("/")
-    merge_document_frequency(spark, docs, f"{root}/df", batch, sequence, text_col)
-    distinct = ops.distinct_documents(docs.select(key, text_col), key, text_col)
-    ops.term_frequency(distinct, [key], text_col).write.mode("overwrite").parquet(f"{root}/tf/batch={batch}")
-    if sequence in vt.versions(spark, f"{root}/vectors"):
-        return
+    merge_document_frequency(spark, docs, f"{root}/df", batch, text_col)
+    path = _batch_path(f"{root}/tf", batch)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        tf = ops.term_frequency(ops.distinct_documents(docs.select(key, text_col), key, text_col), [key], text_col)
+        if path_exists(spark, f"{root}/tf"):
+            stored = spark.read.schema(tf.schema).parquet(f"{root}/tf")
+            tf = tf.join(stored.select(key).distinct(), key, "left_anti")
+        tf.write.mode("overwrite").parquet(path)
     tf = spark.read.parquet(f"{root}/tf").select(key, "term", "tf")
     idf = stored_document_frequency(spark, f"{root}/df").select("term", "idf")
     vectors = ops.tfidf(tf, idf).select(key, "term", "tf", "idf", "tfidf")
-    vt.write_version(vectors, f"{root}/vectors", sequence)
+    vt.write_version(vectors, f"{root}/vectors", max(vt.versions(spark, f"{root}/vectors"), default=0) + 1)

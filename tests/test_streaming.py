@@ -48,14 +48,26 @@ def test_merge_twice_adds_nothing(spark, tmp_path):
     folder = str(tmp_path / "df")
     docs = spark.createDataFrame([(1, "a b"), (2, "b")], "doc_id long, content string")
     more = spark.createDataFrame([(3, "b c"), (4, None)], "doc_id long, content string")
-    assert incremental.merge_document_frequency(spark, docs, folder, "one", 1)
-    assert incremental.merge_document_frequency(spark, more, folder, "two", 2)
-    assert not incremental.merge_document_frequency(spark, more, folder, "two", 2)
+    assert incremental.merge_document_frequency(spark, docs, folder, "one")
+    assert incremental.merge_document_frequency(spark, more, folder, "two")
+    assert not incremental.merge_document_frequency(spark, more, folder, "two")
     got = {r.term: (r.df, r.n_docs) for r in incremental.stored_document_frequency(spark, folder).collect()}
     exact = ops.inverse_document_frequency(docs.unionByName(more))
     assert got == {r.term: (r.df, r.n_docs) for r in exact.collect()}
 
 
+def test_batches_count_in_any_order_and_documents_once(spark, tmp_path):
+    folder = str(tmp_path / "stored")
+    schema = "doc_id long, content string"
+    first, second, third = ([(1, "a b")], [(2, "b c")], [(3, "c"), (1, "a b")])
+    for name, rows in (("one", first), ("three", third), ("two", second), ("three", third)):
+        incremental.refresh_document_vectors(spark, spark.createDataFrame(rows, schema), folder, name)
+    got = {r.term: (r.df, r.n_docs) for r in incremental.stored_document_frequency(spark, f"{folder}/df").collect()}
+    assert got == {"a": (2, 4), "b": (3, 4), "c": (2, 4)}
+    vectors = vt.latest(spark, f"{folder}/vectors").select("doc_id", "term").collect()
+    assert sorted(map(tuple, vectors)) == [(1, "a"), (1, "b"), (2, "b"), (2, "c"), (3, "c")]
+
+
 def test_daily_counts_keep_late_files(spark, tmp_path):
     import datetime as dt
 
