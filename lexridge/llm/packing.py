@@ -76,7 +76,12 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     docs.select("doc_id", "text").mapInArrow(pieces, _PIECES).write.parquet(path)
     stored = spark.read.parquet(path)
 
-    # One row per task and class says where the task's numbers start and where whole bins end.
+    # Whole bins need no neighbour. Of the rest, one row per task and class says where the task's
+    # numbers start and where whole bins end.
+    shared = ["doc_id", "start", "length", "doc_tokens"]
+    of_task = (F.shiftleft("part", 24) + F.col("number")) * (2 * capacity + 1) + capacity + 1
+    alone = stored.where("size_class = 1").select(*shared, of_task.alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids")
+    stored = stored.where("size_class <> 1")
     counts = stored.groupBy("size_class", "part").agg(F.count("*").alias("n"))
     of_class = Window.partitionBy("size_class")
     before = F.sum("n").over(of_class.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -84,7 +89,6 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
     numbered = stored.join(firsts, ["size_class", "part"]).withColumn("number", F.col("first") + F.col("number"))
     k = F.abs("size_class")
     whole = F.col("number") < F.col("total") - F.col("total") % k
-    shared = ["doc_id", "start", "length", "doc_tokens"]
 
     # Pieces of exact classes know their offset; the others are summed up within their bin.
     exact = F.col("size_class") > 0
@@ -99,7 +103,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
         .withColumn("offset", F.coalesce(F.sum("length").over(in_bin), F.lit(0)))
         .select(*shared, "sequence_id", "offset", "ids")
     )
-    return placed.unionByName(filled).unionByName(_remainder(numbered.where(~whole), shared, capacity))
+    return alone.unionByName(placed).unionByName(filled).unionByName(_remainder(numbered.where(~whole), shared, capacity))
 
 
 def _remainder(pieces: DataFrame, shared: list[str], capacity: int) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Bounded samples of labelled rows for fitting small models."""
+"""Samples of labelled rows, of about a given size, for fitting small models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HASHES = 1 << 30
+
 
 def labelled_sample(docs: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` texts of each value of ``label``, as (text, label).
+    """About ``per_label`` texts of each value of ``label``, or all if there are fewer: (text, label).
 
-    The texts are those with the smallest hashes of their doc_id, so the sample is the same on every
-    run and spread over the whole table. Only ids are ranked; texts are fetched for the chosen ones.
+    A text is taken if the hash of its doc_id is below its label's share, so the sample is spread over
+    the whole table, is the same on every run and needs no ranking. Rows without a doc_id or label are
+    never taken.
     """
-    order = F.xxhash64("doc_id")
-    ids = docs.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id"))
-    chosen = ids.withColumn("rank", rank).where(F.col("rank") <= per_label).select("doc_id", "label").distinct()
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    rows = docs.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", "text", F.col(label).alias("label"))
+    counts = rows.groupBy("label").count()  # one row per label
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(_HASHES)) * F.col("count") < F.lit(float(per_label) * _HASHES)
+    return rows.join(F.broadcast(counts), "label").where(share).select("text", "label")

@@ -58,15 +58,18 @@ def record(page_id: int | None, url: str | None, payload: bytes, date: str, refe
 
 def _inflated(stream) -> Iterator[bytes]:
     """The decompressed content of consecutive gzip members, piece by piece."""
-    member, data = zlib.decompressobj(wbits=31), b""
+    member, data, begun = zlib.decompressobj(wbits=31), b"", False
     while data := data or stream.read(_PIECE):
-        yield member.decompress(data, _PIECE)
-        data = member.unconsumed_tail
+        begun = True
+        while True:
+            piece = member.decompress(data, _PIECE)
+            data = member.unconsumed_tail
+            yield piece
+            if member.eof or not data and len(piece) < _PIECE:
+                break
         if member.eof:
-            data, member = member.unused_data, zlib.decompressobj(wbits=31)
-        elif not data and (rest := member.decompress(b"", _PIECE)):
-            yield rest
-    if member.decompress(b"") or not member.eof and member.unconsumed_tail:
+            data, member, begun = member.unused_data, zlib.decompressobj(wbits=31), False
+    if begun:
         raise ValueError("the archive ends within a record")
 
 
