@@ -1,7 +1,7 @@
 """Toxicity scores from a support vector machine on a subsequence string kernel.
 
 The kernel of two words counts the three-letter subsequences that they share; a letter skipped inside
-one costs a factor ``DECAY``. So ``idxiot`` still resembles ``idiot``, and so do other endings of the
+one costs a factor ``DECAY``. So ``stuupid`` still resembles ``stupid``, and so do other endings of the
 same stem. A sentence is the sum of its
 different words. The kernel to a few landmarks (word parts that stand
 out in sentences of toxic documents, and some common ones) gives each sentence a short vector by the
