@@ -10,10 +10,9 @@ Counting conventions:
   read twice, and an empty or unreadable file is a document with no terms. The
   corpus size N and document frequencies count rows.
 * Per-document statistics (TF per document, TF-IDF vectors) treat rows repeated
-  under the same ``doc_id`` as one document. ``distinct_documents`` keeps one row
-  per ``doc_id`` with its number of ``copies``, deduplicated map-side before the
-  shuffle so that a document listed many times costs one row per task; after it,
-  every per-document step reuses the ``doc_id`` partitioning without a shuffle.
+  under the same ``doc_id`` as one document. Texts are never shuffled for it:
+  ``document_term_counts`` counts terms over all rows and divides by the number of
+  rows that list the document.
 * IDF is ``ln(N / df)``, natural log, unsmoothed; a term in every document scores
   0 and is kept.
 """
@@ -36,14 +35,22 @@ def _cols(by: Sequence[str] | str | None) -> list[str]:
     return list(by)
 
 
-def distinct_documents(docs: DataFrame, key: str = "doc_id", text_col: str = "content") -> DataFrame:
-    """One row per document key, with ``copies`` = how many rows listed it.
+def _listed_again(docs: DataFrame, key: str) -> DataFrame:
+    """``(_listed, copies)``: the keys that more than one row has."""
+    counts = docs.groupBy(F.col(key).alias("_listed")).agg(F.count(F.lit(1)).alias("copies"))
+    return counts.where(F.col("copies") > 1)
 
-    Rows under one key are exact copies, so any row represents the document.
+
+def distinct_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per document key.
+
+    Rows under one key are exact copies, so any row represents the document. Only
+    documents listed more than once are grouped; the others stay where they are.
     """
-    others = [c for c in docs.columns if c != key]
-    aggs = [F.first(c).alias(c) for c in others] + [F.count(F.lit(1)).alias("copies")]
-    return docs.groupBy(key).agg(*aggs)
+    again, same = _listed_again(docs, key), F.col(key).eqNullSafe(F.col("_listed"))
+    others = [F.first(c).alias(c) for c in docs.columns if c != key]
+    repeated = docs.join(again, same, "left_semi").groupBy(key).agg(*others)
+    return docs.join(again, same, "left_anti").unionByName(repeated)
 
 
 def tokenize(docs: DataFrame, keys: Sequence[str] | str = ("doc_id",), text_col: str = "content") -> DataFrame:
@@ -78,8 +85,7 @@ def row_document_frequency(
 ) -> DataFrame:
     """``(by..., term, df)``: the number of rows holding each term.
 
-    With ``weight`` (such as ``copies`` of ``distinct_documents``) each row counts
-    that many times.
+    With ``weight`` (a column with a number of copies) each row counts that many times.
     """
     k = _cols(by)
     keep = k + ([weight] if weight else [])
@@ -152,14 +158,17 @@ def top_k(
 
 
 def document_term_counts(docs: DataFrame, key: str = "doc_id", text_col: str = "content") -> DataFrame:
-    """``(key, term, tf, copies)``: per-document term counts, each document tokenised once.
+    """``(key, term, tf, copies)``: per-document term counts, each row tokenised once.
 
     ``copies`` is how many rows listed the document; it lets document frequencies
-    be summed from these rows without tokenising again.
+    be summed from these rows without tokenising again. Terms are counted before the
+    shuffle, over all copies, and the count is divided by their number.
     """
-    distinct = distinct_documents(docs.select(key, text_col), key, text_col)
-    occurrences = distinct.select(key, "copies", F.explode(terms(text_col)).alias("term"))
-    return occurrences.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("copies").alias("copies"))
+    counts = term_frequency(docs, [key], text_col)
+    copies = F.coalesce("copies", F.lit(1).cast("long"))
+    return counts.join(_listed_again(docs, key), F.col(key).eqNullSafe(F.col("_listed")), "left").select(
+        key, "term", F.floor(F.col("tf") / copies).alias("tf"), copies.alias("copies")
+    )
 
 
 def corpus_idf(counts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -266,28 +275,38 @@ def pair_scores(pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: s
     return matched.groupBy(left_key, right_key).agg(F.sum(F.col("_lu") * F.col("_ru")).alias("similarity"))
 
 
+def same_scope(queries: DataFrame, docs: DataFrame, on: Sequence[str], scope: str | None) -> DataFrame:
+    """Joins queries and documents on ``on`` and, for queries with a value in ``scope``, on that as well."""
+    if scope is None:
+        return queries.join(docs, list(on))
+    bound = queries.where(F.col(scope).isNotNull()).join(docs, [*on, scope]).drop(scope)
+    free = queries.where(F.col(scope).isNull()).drop(scope).join(docs.drop(scope), list(on))
+    return bound.unionByName(free)
+
+
 def nearest_by_cosine(
     queries: DataFrame,
     docs: DataFrame,
     k: int,
     query_key: str = "query_id",
     doc_key: str = "doc_id",
-    in_scope=None,
+    scope: str | None = None,
 ) -> DataFrame:
     """The ``k`` documents with the highest cosine for every query, exactly.
 
     ``queries`` and ``docs`` are unit vectors ``(key, term, u)``. Documents must
     share a term with the query and have a positive similarity; ties go to the
-    smaller document key. ``in_scope(scores)`` may filter scored ``(query, doc)``
-    pairs (such as a corpus restriction). Products are summed per pair with
-    map-side partial sums; the window keeps k rows per query.
+    smaller document key. ``scope`` names a column of both sides (such as the corpus):
+    a query that has a value there only meets documents with the same one, before
+    anything is scored. Products are summed per pair with map-side partial sums; the
+    window keeps k rows per query.
     """
     q, d = query_key, doc_key
-    qv = queries.select(q, "term", F.col("u").alias("_qu"))
-    dv = docs.select(d, "term", F.col("u").alias("_du"))
-    scores = qv.join(dv, "term").groupBy(q, d).agg(F.sum(F.col("_qu") * F.col("_du")).alias("similarity"))
-    if in_scope is not None:
-        scores = in_scope(scores)
+    shared = [scope] if scope else []
+    qv = queries.select(q, "term", F.col("u").alias("_qu"), *shared)
+    dv = docs.select(d, "term", F.col("u").alias("_du"), *shared)
+    matched = same_scope(qv, dv, ["term"], scope)
+    scores = matched.groupBy(q, d).agg(F.sum(F.col("_qu") * F.col("_du")).alias("similarity"))
     w = Window.partitionBy(q).orderBy(F.col("similarity").desc(), F.col(d).asc())
     ranked = scores.where(F.col("similarity") > 0).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(q, F.col("rank").cast("int"), d, "similarity")

@@ -88,8 +88,7 @@ FROM (SELECT path, unnest({TERMS_LINE}) AS term FROM text_lines) GROUP BY path,
 
 def tf_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw term frequency of every document; a document listed twice counts once."""
-    docs = ops.distinct_documents(_docs(spark, tables_dir).select("doc_id", "content"))
-    return ops.term_frequency(docs, ["doc_id"], "content")
+    return ops.document_term_counts(_docs(spark, tables_dir)).select("doc_id", "term", "tf")
 
 
 TF_BY_DOC_SQL = f"""
@@ -206,8 +205,7 @@ def cross_corpus_tfidf(
 ) -> DataFrame:
     """TF-IDF of the documents of corpus ``source`` scored with the IDF of corpus ``reference``."""
     docs = _docs(spark, tables_dir)
-    src = ops.distinct_documents(docs.where(F.col("corpus") == source).select("doc_id", "content"))
-    tf = ops.term_frequency(src, ["doc_id"], "content")
+    tf = ops.document_term_counts(docs.where(F.col("corpus") == source))
     ref = docs.where(F.col("corpus") == reference)
     idf_table = ops.inverse_document_frequency(ref).select("term", "idf")
     return ops.tfidf(tf, idf_table).select("doc_id", "term", "tfidf")
@@ -371,11 +369,18 @@ class CorpusModel:
         docs = _docs(spark, tables_dir)
         counts = persist_to(ops.document_term_counts(docs.select("doc_id", "content")), f"{root}/counts")
         listing = table(spark, tables_dir, "text_docs")
+        self.counts = counts
         self.idf = ops.corpus_idf(counts, listing).select("term", "df", "n_docs", "idf")
         self.vectors = ops.tfidf(counts, self.idf.select("term", "idf")).select("doc_id", "term", "tf", "idf", "tfidf")
         self.docs = listing.select("doc_id", "corpus").dropDuplicates(["doc_id"])
         self.norms = ops.vector_norms(self.vectors, self.docs)
 
+    def of(self, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The vectors and norms of the documents in ``ids`` (doc_id) alone, chosen before terms are weighted."""
+        counts = self.counts.join(ids, "doc_id", "left_semi")
+        vectors = ops.tfidf(counts, self.idf.select("term", "idf")).select("doc_id", "term", "tfidf")
+        return vectors, ops.vector_norms(vectors, self.docs.join(ids, "doc_id", "left_semi"))
+
     def units(self) -> DataFrame:
         """Unit-length document vectors ``(doc_id, term, u)``; documents without terms have none.
 
@@ -400,9 +405,7 @@ def cosine_similarity(spark: SparkSession, tables_dir: str, a: int | None = None
     model = CorpusModel(spark, tables_dir)
     lo, hi = min(a, b), max(a, b)
     pair = spark.createDataFrame([(lo, hi)], "doc_lo bigint, doc_hi bigint")
-    ids = [lo, hi]
-    v = model.vectors.where(F.col("doc_id").isin(ids))
-    sim = ops.pair_similarity(pair, v, model.norms.where(F.col("doc_id").isin(ids)))
+    sim = ops.pair_similarity(pair, *model.of(_members(pair)))
     return sim.select(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"), "similarity")
 
 
@@ -419,6 +422,11 @@ FROM ids CROSS JOIN dot LEFT JOIN nm na ON na.doc_id = ids.a LEFT JOIN nm nb ON
 """
 
 
+def _members(pairs: DataFrame) -> DataFrame:
+    """The documents that occur in ``pairs`` (doc_lo, doc_hi)."""
+    return pairs.select(F.explode(F.array("doc_lo", "doc_hi")).alias("doc_id")).distinct()
+
+
 def _requested_pairs(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("right_doc").isNotNull()).select(
         "pair_id",
@@ -437,7 +445,7 @@ def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = table(spark, tables_dir, "doc_pairs")
     model = CorpusModel(spark, tables_dir)
     distinct_pairs = _requested_pairs(requests).select("doc_lo", "doc_hi").distinct()
-    sims = ops.pair_similarity(distinct_pairs, model.vectors, model.norms).select("doc_lo", "doc_hi", "similarity")
+    sims = ops.pair_similarity(distinct_pairs, *model.of(_members(distinct_pairs))).select("doc_lo", "doc_hi", "similarity")
     keyed = requests.select(
         "pair_id",
         "left_doc",
@@ -469,7 +477,7 @@ def doc_pair_similarity(spark: SparkSession, tables_dir: str, output: str | None
     )
     model = CorpusModel(spark, tables_dir)
     pairs = counted.select("doc_lo", "doc_hi")
-    sims = ops.pair_similarity(pairs, model.vectors, model.norms).select("doc_lo", "doc_hi", "similarity")
+    sims = ops.pair_similarity(pairs, *model.of(_members(pairs))).select("doc_lo", "doc_hi", "similarity")
     result = counted.join(sims, ["doc_lo", "doc_hi"], "left").select(
         "doc_lo", "doc_hi", "requests", "similarity", "last_requested_at"
     )
@@ -484,26 +492,13 @@ SELECT c.lo AS doc_lo, c.hi AS doc_hi, c.requests, s.similarity, c.last_requeste
 """
 
 
-def _probe_units(spark: SparkSession, tables_dir: str, model: CorpusModel) -> tuple[DataFrame, DataFrame]:
-    """Unit TF-IDF vectors of the probe texts under the corpus IDF, and each probe's corpus."""
+def _probe_units(spark: SparkSession, tables_dir: str, model: CorpusModel) -> DataFrame:
+    """Unit TF-IDF vectors of the probe texts under the corpus IDF, with the corpus that a probe names."""
     probes = table(spark, tables_dir, "probe_texts").select("probe_id", "corpus", "text")
-    tf = ops.term_frequency(probes, ["probe_id"], "text")
-    pv = ops.tfidf(tf, model.idf.select("term", "idf")).select("probe_id", "term", "tfidf")
+    tf = ops.term_frequency(probes, ["probe_id", "corpus"], "text")
+    pv = ops.tfidf(tf, model.idf.select("term", "idf")).select("probe_id", "corpus", "term", "tfidf")
     pn = ops.vector_norms(pv, probes.select("probe_id"), key="probe_id")
-    units = ops.unit_vectors(pv.where(F.col("tfidf") > 0), pn, "probe_id").select("probe_id", "term", "u")
-    return units, probes.select("probe_id", "corpus")
-
-
-def _corpus_scope(probe_corpus: DataFrame, model: CorpusModel):
-    """Keep (probe, doc) pairs where the probe names no corpus or the document's own."""
-    pc = probe_corpus.select("probe_id", F.col("corpus").alias("_pc"))
-    dc = model.docs.select("doc_id", F.col("corpus").alias("_dc"))
-
-    def keep(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(pc, "probe_id").join(dc, "doc_id")
-        return both.where(F.col("_pc").isNull() | (F.col("_pc") == F.col("_dc"))).drop("_pc", "_dc")
-
-    return keep
+    return ops.unit_vectors(pv.where(F.col("tfidf") > 0), pn, "probe_id").select("probe_id", "corpus", "term", "u")
 
 
 def cosine_probe(spark: SparkSession, tables_dir: str, min_similarity: float = 0.5) -> DataFrame:
@@ -514,12 +509,12 @@ def cosine_probe(spark: SparkSession, tables_dir: str, min_similarity: float = 0
     that can reach the threshold; each is then scored with full vectors.
     """
     model = CorpusModel(spark, tables_dir)
-    pu, probe_corpus = _probe_units(spark, tables_dir, model)
-    du = model.units()
+    pu = _probe_units(spark, tables_dir, model)
+    du = model.units().join(model.docs, "doc_id")
     order = model.idf.select("term", "df")
-    dp = ops.prefix_terms(du.join(order, "term"), "doc_id", ["df", "term"], min_similarity).select("doc_id", "term")
-    pp = ops.prefix_terms(pu.join(order, "term"), "probe_id", ["df", "term"], min_similarity).select("probe_id", "term")
-    cands = _corpus_scope(probe_corpus, model)(pp.join(dp, "term").select("probe_id", "doc_id").distinct())
+    dp = ops.prefix_terms(du.join(order, "term"), "doc_id", ["df", "term"], min_similarity).select("doc_id", "corpus", "term")
+    pp = ops.prefix_terms(pu.join(order, "term"), "probe_id", ["df", "term"], min_similarity).select("probe_id", "corpus", "term")
+    cands = ops.same_scope(pp, dp, ["term"], "corpus").select("probe_id", "doc_id").distinct()
     scores = ops.pair_scores(cands, pu, du, "probe_id", "doc_id")
     return scores.where(F.col("similarity") >= min_similarity).select("probe_id", "doc_id", "similarity")
 
@@ -550,10 +545,8 @@ def probe_nearest_docs(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     the best k per probe.
     """
     model = CorpusModel(spark, tables_dir)
-    pu, probe_corpus = _probe_units(spark, tables_dir, model)
-    return ops.nearest_by_cosine(
-        pu, model.units(), k, "probe_id", "doc_id", in_scope=_corpus_scope(probe_corpus, model)
-    )
+    docs = model.units().join(model.docs, "doc_id")
+    return ops.nearest_by_cosine(_probe_units(spark, tables_dir, model), docs, k, "probe_id", "doc_id", scope="corpus")
 
 
 PROBE_NEAREST_DOCS_SQL = f"""
@@ -616,8 +609,7 @@ def corpus_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = _docs(spark, tables_dir)
     rows = docs.groupBy("corpus").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct = ops.distinct_documents(docs.select("doc_id", "corpus", "content"))
-    flagged = distinct.select(
+    listed = docs.select(
         "doc_id",
         "corpus",
         F.col("content").isNull().alias("is_null"),
@@ -625,22 +617,23 @@ def corpus_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         ((F.col("content") != "") & (F.size(ops.terms("content")) == 0)).alias("no_terms"),
         F.when(F.col("content") != "", F.concat_ws(":", F.sha2("content", 256), F.length("content"))).alias("digest"),
     )
-    shared = (
-        flagged.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("holders"))
-        .where(F.col("holders") > 1)
-        .select("digest", F.lit(True).alias("is_copy"))
+    flagged = listed.groupBy("doc_id").agg(*(F.first(c).alias(c) for c in listed.columns if c != "doc_id"))
+    # A text's copies are counted per corpus first, so a text that many documents share is no large group.
+    held = flagged.where(F.col("digest").isNotNull()).groupBy("digest", "corpus").agg(F.count(F.lit(1)).alias("n"))
+    shared = held.groupBy("digest").agg(F.sum("n").alias("holders"), F.collect_list(F.struct("corpus", "n")).alias("held"))
+    copies = (
+        shared.where(F.col("holders") > 1)
+        .select(F.inline("held"))
+        .groupBy("corpus")
+        .agg(F.sum("n").alias("copies"))
     )
-    per_doc = flagged.join(shared, "digest", "left")
-    counts = per_doc.groupBy("corpus").agg(
+    counts = flagged.groupBy("corpus").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count_if("is_null").alias("null_content"),
         F.count_if(F.coalesce("is_empty", F.lit(False))).alias("empty_content"),
         F.count_if(F.coalesce("no_terms", F.lit(False))).alias("no_terms"),
-        F.count_if(F.coalesce("is_copy", F.lit(False))).alias("copies"),
     )
-    out = rows.join(counts, "corpus")
+    out = rows.join(counts, "corpus").join(copies, "corpus", "left").fillna(0, ["copies"])
     return out.select(
         "corpus",
         "n_rows",

@@ -61,7 +61,7 @@ def refresh_document_vectors(
     merge_document_frequency(spark, docs, f"{root}/df", batch, text_col)
     path = _batch_path(f"{root}/tf", batch)
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        tf = ops.term_frequency(ops.distinct_documents(docs.select(key, text_col), key, text_col), [key], text_col)
+        tf = ops.document_term_counts(docs, key, text_col).select(key, "term", "tf")
         if path_exists(spark, f"{root}/tf"):
             stored = spark.read.schema(tf.schema).parquet(f"{root}/tf")
             tf = tf.join(stored.select(key).distinct(), key, "left_anti")
