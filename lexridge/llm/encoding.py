@@ -34,6 +34,17 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
 
 
+class _Packed(dict):
+    """Each id as a little-endian unsigned 32-bit integer."""
+
+    def __missing__(self, token_id: int) -> bytes:
+        packed = self[token_id] = struct.pack("<I", token_id)
+        return packed
+
+
+_PACKED = _Packed()
+
+
 class _Kept(dict):
     """Ids by text; computes what is missing, keeps short texts and starts anew when full."""
 
@@ -62,11 +73,15 @@ class Encoder:
         self._stretches = _Kept(self._split)
 
     def _merge(self, pre_token: str) -> bytes:
-        letters = pre_token.encode().decode("latin-1").translate(self._letters)
-        ids = [token.id for token in self._model.tokenize(letters)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if pre_token.isascii() and pre_token.isprintable():
+            letters = pre_token.replace(" ", self._letters[32])
+        else:
+            letters = pre_token.encode().decode("latin-1").translate(self._letters)
+        return b"".join([_PACKED[token.id] for token in self._model.tokenize(letters)])
 
     def _split(self, stretch: str) -> bytes:
+        if stretch[stretch.startswith(" ") :].isalpha():
+            return self._merge(stretch)
         return b"".join([self._pre_tokens[part] for part in _PRE_TOKEN.findall(stretch)])
 
     def encode(self, text: str | None) -> bytes:
