@@ -7,6 +7,7 @@ stretches repeat and come from a cache; the tokenizer's merges only run on new o
 
 from __future__ import annotations
 
+import codecs
 import functools
 import os
 import re
@@ -22,16 +23,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 # White space as the split pattern has it: Python's, without the separators U+001C to U+001F.
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_NEEDS_SCAN = re.compile(r"\s\s")
 _LONGEST_KEPT = 12
 _MOST_KEPT = 700_000
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in the vocabulary file."""
+def _byte_letters() -> str:
+    """The printable letters that stand for the bytes 0 to 255 in the vocabulary file."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
-    return {byte: chr(byte if byte in printable else next(others)) for byte in range(256)}
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
 
 
 class _Packed(dict):
@@ -73,10 +73,7 @@ class Encoder:
         self._stretches = _Kept(self._split)
 
     def _merge(self, pre_token: str) -> bytes:
-        if pre_token.isascii() and pre_token.isprintable():
-            letters = pre_token.replace(" ", self._letters[32])
-        else:
-            letters = pre_token.encode().decode("latin-1").translate(self._letters)
+        letters, _ = codecs.charmap_decode(pre_token.encode(), "strict", self._letters)
         return b"".join([_PACKED[token.id] for token in self._model.tokenize(letters)])
 
     def _split(self, stretch: str) -> bytes:
@@ -88,11 +85,13 @@ class Encoder:
         """The ids as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if "\0" in text or _NEEDS_SCAN.search(text):
-            parts = _STRETCH.findall(text)
-        else:
+        flat = text.replace("\n", " ")
+        if flat.isprintable() and "  " not in flat:  # single spaces and line ends are the only white space
             parts = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        return b"".join(map(self._stretches.__getitem__, parts))
+        else:
+            parts = _STRETCH.findall(text)
+        stretches, known = self._stretches, self._stretches.get
+        return b"".join([known(part) or stretches[part] for part in parts])
 
 
 @functools.cache

@@ -40,9 +40,11 @@ def pack_block(ids: np.ndarray) -> bytes:
     """One block of 1 to 65,536 unsigned 32-bit ids."""
     low = int(ids.min())
     rest = (ids - np.uint32(low)).astype("<u4")
-    width = int(np.percentile(rest, PERCENTILE, method="higher")).bit_length()
+    rank = -(-PERCENTILE * (len(rest) - 1) // 100)
+    width = int(np.partition(rest, rank)[rank]).bit_length()
     over = np.flatnonzero(rest >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
-    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    used = rest.view(np.uint8).reshape(-1, 4)[:, : (width + 7) // 8]
+    bits = np.unpackbits(used, axis=1, bitorder="little")[:, :width]
     return b"".join(
         (
             _HEAD.pack(low, len(over), len(ids) - 1, width, 0),
