@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexridge.sources.tables import read_table
 
-# Feature count of each labelled dataset (the label is one more field).
+# Feature counts of the datasets that have a fixed one (the label is one more field); others are learned.
 DATASET_DIMS = {"sensors": 50, "prices": 12, "energy": 8, "tiny": 3}
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from lexridge.operators import regression as reg
 from lexridge.plans.common import DATASET_DIMS, persist_to, table
 from lexridge.session import path_exists, read_small_file, work_path, write_small_file
+from lexridge.sources.labelled import feature_counts
 from lexridge.sources.labelled import labelled_csv_audit as _audit
 from lexridge.sources.labelled import scan_labelled_csv as _scan
 from lexridge.sources.models import parse_model_lines, read_model_line, write_model_line
+from lexridge.sources.text import numbered_lines
 
 SERVING_LAM = "0.1"
 
@@ -36,6 +38,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "example_lines")
 
 
+def dataset_dims(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> dict[str, int]:
+    """The feature count of every dataset of the stored lines, or at least of ``dataset``."""
+    if dataset in DATASET_DIMS:
+        return DATASET_DIMS
+    lines = _lines(spark, tables_dir)
+    return feature_counts(lines if dataset is None else lines.where(F.col("dataset") == dataset), DATASET_DIMS)
+
+
 def _rows(spark: SparkSession, tables_dir: str, split: str | None = None, dataset: str | None = None) -> DataFrame:
     """Valid labelled rows, every row read kept; filters reach the parquet scan."""
     lines = _lines(spark, tables_dir)
@@ -43,7 +53,7 @@ def _rows(spark: SparkSession, tables_dir: str, split: str | None = None, datase
         lines = lines.where(F.col("split") == split)
     if dataset is not None:
         lines = lines.where(F.col("dataset") == dataset)
-    return _scan(lines, DATASET_DIMS)
+    return _scan(lines, dataset_dims(spark, tables_dir, dataset))
 
 
 def _distinct_rows(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
@@ -52,7 +62,7 @@ def _distinct_rows(spark: SparkSession, tables_dir: str, split: str | None = Non
 
 
 def _models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_model_lines(table(spark, tables_dir, "model_lines"), DATASET_DIMS)
+    return parse_model_lines(table(spark, tables_dir, "model_lines"), dataset_dims(spark, tables_dir))
 
 
 def _serving_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +132,7 @@ def labelled_csv_audit(spark: SparkSession, tables_dir: str, output: str | None
     ``output`` is given) and the stored table is returned.
     """
     out = output or work_path(spark, "labelled_csv_quarantine")
-    return persist_to(_audit(_lines(spark, tables_dir), DATASET_DIMS), out)
+    return persist_to(_audit(_lines(spark, tables_dir), dataset_dims(spark, tables_dir)), out)
 
 
 LABELLED_CSV_AUDIT_SQL = f"""WITH {PARSED_EXAMPLES_SQL}
@@ -652,9 +662,9 @@ def ridge_train_resume(
 # ---------------------------------------------------------------- train and test entry points
 
 
-def _quarantine(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+def _quarantine(lines: DataFrame, dims: Mapping[str, int], folder: str) -> DataFrame:
     """Write the unusable lines with path, line number and reason; return the stored table."""
-    return persist_to(_audit(lines, DATASET_DIMS), folder, mode="overwrite")
+    return persist_to(_audit(lines, dims), folder)
 
 
 def _model_line(beta: np.ndarray) -> str:
@@ -674,8 +684,8 @@ def ridge_train_job(
 ) -> DataFrame:
     """Training entry point: validate, train, record progress and save the coefficients.
 
-    Writes under ``run_folder`` (a new folder under the checkpoint folder unless
-    given): ``quarantine/`` (unusable lines), ``trace/`` (one row per update) and
+    Writes under ``run_folder`` (a folder without results of an earlier run; by default a new one
+    under the checkpoint folder): ``quarantine/`` (unusable lines), ``trace/`` (one row per update) and
     the model line file at ``model_path`` (default ``run_folder/beta``), overwriting
     it. ``parts`` is the least parallelism of the training scan: a scan with
     fewer splits is spread over ``parts`` tasks, a larger one is left as it is.
@@ -685,22 +695,34 @@ def ridge_train_job(
     lines = _lines(spark, tables_dir).where((F.col("split") == "train") & (F.col("dataset") == dataset))
     if parts and lines.rdd.getNumPartitions() < int(parts):
         lines = lines.repartition(int(parts))
-    _quarantine(spark, lines, f"{run}/quarantine")
-    rows = _scan(lines, DATASET_DIMS)
+    dims = dataset_dims(spark, tables_dir, dataset)
+    return _train_and_save(lines, dims, dataset, lam, max_iter, eps, model_path or f"{run}/beta", run)
+
+
+def _train_and_save(
+    lines: DataFrame, dims: Mapping[str, int], dataset: str, lam: float, max_iter: int, eps: float, model_path: str, run: str
+) -> DataFrame:
+    spark = lines.sparkSession
+    _quarantine(lines, dims, f"{run}/quarantine")
+    rows = _scan(lines, dims)
     got = reg.collect_moments(reg.second_moments(rows, ["dataset"]), "dataset")
     if dataset not in got:
         raise ValueError(f"no valid training row for dataset {dataset!r}")
     res = reg.train_on_moments(got[dataset], lam, max_iter, eps)
-    _trace_frame(spark, res).write.mode("overwrite").parquet(f"{run}/trace")
-    write_small_file(spark, model_path or f"{run}/beta", _model_line(res.beta))
+    _trace_frame(spark, res).write.parquet(f"{run}/trace")
+    write_small_file(spark, model_path, _model_line(res.beta))
     extra = {"iterations": res.iterations, "grad_norm": float(res.grad_norm), "converged": res.converged}
     return reg.coefficient_frame(spark, res.beta, extra)
 
 
 def _score_test(spark: SparkSession, tables_dir: str, dataset: str, beta: Sequence[float], run: str) -> tuple[int, float]:
     lines = _lines(spark, tables_dir).where((F.col("split") == "test") & (F.col("dataset") == dataset))
-    _quarantine(spark, lines, f"{run}/quarantine-test")
-    rows = _scan(lines, DATASET_DIMS).withColumn("beta", reg.literal_beta(np.asarray(beta)))
+    return _score_lines(lines, dataset_dims(spark, tables_dir, dataset), dataset, beta, run)
+
+
+def _score_lines(lines: DataFrame, dims: Mapping[str, int], dataset: str, beta: Sequence[float], run: str) -> tuple[int, float]:
+    _quarantine(lines, dims, f"{run}/quarantine-test")
+    rows = _scan(lines, dims).withColumn("beta", reg.literal_beta(np.asarray(beta)))
     n, m = reg.add_predictions(rows).agg(F.count(F.lit(1)), F.avg("squared_error")).first()
     if not n:
         raise ValueError(f"no valid test row for dataset {dataset!r}")
@@ -735,8 +757,9 @@ def ridge_test_model_file(
     if not text:
         raise ValueError(f"model file {model_file!r} is empty")
     beta = np.array([float(v) for v in text.split(",")])
-    if beta.size != DATASET_DIMS.get(dataset, -1):
-        raise ValueError(f"model file {model_file!r} has {beta.size} coefficients, dataset {dataset!r} needs {DATASET_DIMS.get(dataset)}")
+    needed = dataset_dims(spark, tables_dir, dataset).get(dataset)
+    if beta.size != needed:
+        raise ValueError(f"model file {model_file!r} has {beta.size} coefficients, dataset {dataset!r} needs {needed}")
     n, value = _score_test(spark, tables_dir, dataset, beta, run)
     return spark.createDataFrame(
         [(dataset, model_file, n, value)], "dataset string, model_file string, n_rows bigint, mse double"
@@ -768,6 +791,46 @@ def ridge_train_test_job(
     )
 
 
+# ---------------------------------------------------------------- CSV files outside the stored tables
+
+
+def _file_lines(spark: SparkSession, paths: Sequence[str] | str, split: str) -> DataFrame:
+    """The lines of real CSV files, in the shape of the stored listing, as one dataset named ``files``."""
+    names = F.lit("files").alias("dataset"), F.lit(split).alias("split")
+    return numbered_lines(spark, paths).select(*names, "path", "line_no", "line")
+
+
+def train_on_files(
+    spark: SparkSession,
+    paths: Sequence[str] | str,
+    model_path: str,
+    lam: float = 0.0,
+    max_iter: int = 100,
+    eps: float = 0.01,
+    run_folder: str | None = None,
+) -> DataFrame:
+    """Trains on CSV files or folders and saves the coefficients as one line at ``model_path``.
+
+    The feature count is learned from the lines. Unusable lines and the trace of the training go to
+    ``run_folder``. Returns the coefficients as ``ridge_train_job`` does.
+    """
+    lines = _file_lines(spark, paths, "train")
+    run = (run_folder or work_path(spark, "train_on_files")).rstrip("/")
+    return _train_and_save(lines, feature_counts(lines, {}), "files", lam, max_iter, eps, model_path, run)
+
+
+def error_on_files(
+    spark: SparkSession, paths: Sequence[str] | str, model_path: str, run_folder: str | None = None
+) -> tuple[int, float]:
+    """The number of usable lines of CSV files and the mean squared error of a saved model on them.
+
+    A line is usable if it has one number for each coefficient and the label.
+    """
+    beta = [float(v) for v in read_small_file(spark, model_path).strip().split(",")]
+    run = (run_folder or work_path(spark, "error_on_files")).rstrip("/")
+    return _score_lines(_file_lines(spark, paths, "test"), {"files": len(beta)}, "files", beta, run)
+
+
 # ---------------------------------------------------------------- cross-validation
 
 

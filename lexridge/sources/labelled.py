@@ -27,6 +27,18 @@ def valid_line_pattern(d: int) -> str:
     return rf"^{_FIELD}(?:,{_FIELD}){{{d}}}\z"
 
 
+def feature_counts(lines: DataFrame, known: Mapping[str, int]) -> dict[str, int]:
+    """``known``, and the feature count of every other dataset of ``lines``, learned from its lines.
+
+    It is the count that most lines of finite numbers have, the smaller one on a tie. A dataset without
+    a line of two or more numbers has none.
+    """
+    others = lines.where(~F.col("dataset").isin(list(known)) & F.col("line").rlike(rf"^{_FIELD}(?:,{_FIELD})+\z"))
+    counts = others.groupBy("dataset", (F.size(F.split("line", ",")) - 1).alias("d")).count()
+    learned = counts.groupBy("dataset").agg(F.max_by("d", F.struct("count", -F.col("d"))).alias("d"))
+    return {**known, **{row["dataset"]: row["d"] for row in learned.collect()}}
+
+
 def _is_valid(dims: Mapping[str, int]) -> Column:
     """Whether ``line`` is valid for its ``dataset``: one compiled regex test per row."""
     out = F.lit(False)

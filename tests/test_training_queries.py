@@ -148,3 +148,31 @@ def test_model_file_of_the_wrong_length_is_refused(spark, sf001, tmp_path):
     empty.write_text("")
     with pytest.raises(ValueError):
         rq.ridge_test_model_file(spark, sf001, "tiny", str(empty))
+
+
+def test_a_dataset_without_a_fixed_feature_count_is_trained(spark, tmp_path):
+    rows = [("other", "train", "p", n, f"{n % 5},{n % 3},{2 * (n % 5) - n % 3}") for n in range(30)]
+    rows += [("other", "train", "p", 30, "1,2,3,4"), ("other", "train", "p", 31, "x,y,z")]
+    schema = "dataset string, split string, path string, line_no long, line string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/example_lines.parquet")
+    got = rq.ridge_exact_solution(spark, str(tmp_path), lam=0.0).orderBy("feature_idx").collect()
+    assert [r.value for r in got] == pytest.approx([2.0, -1.0])
+    bad = {r.line_no: r.reason for r in rq.labelled_csv_audit(spark, str(tmp_path)).collect()}
+    assert bad == {30: "field_count", 31: "header"}
+
+
+def test_training_and_testing_on_csv_files_with_fifty_features(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    true = rng.normal(size=50)
+    for split, n in (("train", 400), ("test", 100)):
+        features = rng.normal(size=(n, 50))
+        table = np.column_stack((features, features @ true))
+        (tmp_path / split).mkdir()
+        np.savetxt(tmp_path / split / "part-00000", table, delimiter=",", fmt="%.17g")
+    (tmp_path / "train" / "part-00001").write_text("a line without numbers\n")
+    model = str(tmp_path / "model")
+    got = rq.train_on_files(spark, str(tmp_path / "train"), model, run_folder=str(tmp_path / "run")).orderBy("feature_idx").collect()
+    assert [r.value for r in got] == pytest.approx(true.tolist(), abs=0.05)
+    assert spark.read.parquet(str(tmp_path / "run" / "quarantine")).count() == 1
+    n, error = rq.error_on_files(spark, str(tmp_path / "test"), model)
+    assert n == 100 and error < 0.01
