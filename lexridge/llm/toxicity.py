@@ -1,20 +1,22 @@
 """Toxicity scores from a support vector machine on a subsequence string kernel.
 
-The kernel of two words counts the three-letter subsequences that they share; a letter skipped inside
-one costs a factor ``DECAY``. So ``stuupid`` still resembles ``stupid``, and so do other endings of the
-same stem. A sentence is the sum of its
-different words. The kernel to a few landmarks (word parts that stand
-out in sentences of toxic documents, and some common ones) gives each sentence a short vector by the
-Nyström method, on which a linear machine is trained. Since sentences are sums, a word's share in the
-score is one number, and a task computes it once for each different word.
+The kernel of two words counts the three-letter subsequences that they share, with gaps of any length;
+each letter skipped costs a factor ``DECAY``. So ``idxiot`` and ``stuupid`` still resemble ``idiot`` and
+``stupid``, and so do other endings of the same stem. A document is the sum of its different words, so
+that several doubtful words weigh as much as one clear insult. Its kernels to a few landmarks (word
+beginnings that stand out in toxic documents, and some common ones) are the short vector on which a
+linear machine is trained. Since documents are sums, a word's share in the score is one number, and a
+task computes it once for each different word.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,41 +26,48 @@ from pyspark.sql import types as T
 from lexridge.llm.encoding import slices
 
 DECAY = 0.8
-SHARPNESS = 2  # the power of the kernel: a positive-definite kernel's powers are so too
-STEMS = (4, 5, 6)  # letters of a landmark after the mark of the word's start
-COVERED = 3  # landmarks that a toxic text is to have, where it has as many
-TOXIC_LANDMARKS = 64
+SHARPNESS = 4  # the power of the kernel: a positive-definite kernel's powers are so too
+STEMS = (4, 5, 6)  # letters of a word beginning after the mark of the word's start
+COVERED = 20  # landmarks that a toxic text is to have, where it has as many
+TOXIC_LANDMARKS = 256
 COMMON_LANDMARKS = 4
 _LONGEST = 32
 _MOST_KEPT = 700_000
-_SENTENCE = re.compile(r"[.!?\n]+\s")
+_AT_ONCE = 50_000  # subsequences looked up together
+_WORDS_AT_ONCE = 10_000
 _SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 _NOT_LETTERS = re.compile(r"[\W_]+")
-# Places of a subsequence's letters after the first, and how many letters it skips.
-_SHAPES = ((1, 2, 0), (1, 3, 1), (2, 3, 1), (2, 4, 2))
 
 
-def words(sentence: str) -> list[str]:
-    """The words of a lower-case sentence; letters spaced out one by one are one word."""
-    if _SPACED.search(sentence):
-        sentence = _SPACED.sub(lambda found: re.sub(r"\s", "", found[0]), sentence)
-    return sentence.split()
+def words(text: str) -> list[str]:
+    """The words of a lower-case text; letters spaced out one by one are one word."""
+    if _SPACED.search(text):
+        text = _SPACED.sub(lambda found: re.sub(r"\s", "", found[0]), text)
+    return text.split()
 
 
 def parts(word: str) -> list[str]:
-    """A word's letters and digits after a start mark; long ones in overlapping parts."""
-    marked = "^" + _NOT_LETTERS.sub("", word)
+    """A word's letters and digits between marks of its start and end; long ones in overlapping parts."""
+    marked = "^" + _NOT_LETTERS.sub("", word) + "$"
     if len(marked) <= _LONGEST:
         return [marked]
-    return [marked[at : at + _LONGEST] for at in range(0, len(marked), _LONGEST - max(STEMS) - 1)]
+    return [marked[at : at + _LONGEST] for at in range(0, len(marked) - _LONGEST // 2, _LONGEST // 2)]
 
 
-def subsequences(part: str) -> Iterator[tuple[tuple[str, str, str], float]]:
-    """The three-letter subsequences with their weights; one that occurs again comes again."""
-    for second, third, skipped in _SHAPES:
-        weight = DECAY**skipped
-        for letters in zip(part, part[second:], part[third:]):
-            yield letters, weight
+@functools.cache
+def _places(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The places of all three-letter subsequences of a part, and their weights."""
+    first, second, third = np.array([*combinations(range(length), 3)], np.intp).reshape(-1, 3).T
+    return first, second, third, DECAY ** (third - first - 2.0)
+
+
+def subsequences(part: str) -> dict[str, float]:
+    """The three-letter subsequences of a part with their weights, summed over all places."""
+    found: dict[str, float] = {}
+    for first, second, third, weight in zip(*_places(len(part))):
+        letters = part[first] + part[second] + part[third]
+        found[letters] = found.get(letters, 0.0) + float(weight)
+    return found
 
 
 class Landmarks:
@@ -66,42 +75,69 @@ class Landmarks:
 
     def __init__(self, landmarks: list[str]):
         self.names = landmarks
-        self._weights: dict[tuple[str, str, str], np.ndarray] = {}
-        for place, landmark in enumerate(landmarks):
-            own: dict[tuple[str, str, str], float] = {}
-            for letters, weight in subsequences(landmark):
-                own[letters] = own.get(letters, 0.0) + weight
+        letters = {letter: code for code, letter in enumerate(sorted({*"".join(landmarks)}), 1)}
+        self._codes = np.zeros(max(map(ord, letters), default=0) + 2, np.intp)  # 0: in no landmark
+        self._codes[[*map(ord, letters)]] = [*letters.values()]
+        of_landmark = [subsequences(landmark) for landmark in landmarks]
+        known = {found: n for n, found in enumerate(sorted({found for own in of_landmark for found in own}), 1)}
+        pairs = {pair: n for n, pair in enumerate(sorted({found[:2] for found in known}), 1)}
+        self._pairs = np.zeros((len(letters) + 1,) * 2, np.intp)
+        self._triples = np.zeros((len(pairs) + 1, len(letters) + 1), np.intp)
+        for pair, n in pairs.items():
+            self._pairs[letters[pair[0]], letters[pair[1]]] = n
+        for found, n in known.items():
+            self._triples[pairs[found[:2]], letters[found[2]]] = n
+        # The landmarks that have a subsequence follow each other, with its share in each one's kernel.
+        shares: list[list[tuple[int, float]]] = [[] for _ in range(len(known) + 1)]
+        for place, own in enumerate(of_landmark):
             size = sum(weight**2 for weight in own.values())
-            for letters, weight in own.items():
-                self._weights.setdefault(letters, np.zeros(len(landmarks)))[place] = weight / size
-
-    def near(self, part: str) -> np.ndarray | None:
-        """The kernel of a part to every landmark; None where all are zero."""
-        known = self._weights
-        shared = [
-            (known[letters], DECAY**skipped)
-            for second, third, skipped in _SHAPES
-            for letters in zip(part, part[second:], part[third:])
-            if letters in known
-        ]
-        if len(shared) < 2:
-            return None
-        return np.minimum(sum(vector * weight for vector, weight in shared), 1.0) ** SHARPNESS
-
-    def word(self, word: str) -> np.ndarray | None:
-        """The largest kernel of the word's parts to every landmark."""
-        near = [vector for part in parts(word) if (vector := self.near(part)) is not None]
-        return np.max(near, axis=0) if near else None
-
-
-def _stems(text: str) -> set[str]:
+            for found, weight in own.items():
+                shares[known[found]].append((place, weight / size))
+        self._sizes = np.array([*map(len, shares)])
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._places = np.array([place for own in shares for place, _ in own], np.intp)
+        self._shares = np.array([share for own in shares for _, share in own])
+
+    def near(self, some: list[str]) -> np.ndarray:
+        """The kernel of each part to every landmark."""
+        near = np.zeros((len(some), len(self.names)))
+        by_length: dict[int, list[int]] = {}
+        for row, part in enumerate(some):
+            by_length.setdefault(len(part), []).append(row)
+        for length, rows in by_length.items():
+            first, second, third, weight = _places(length)
+            step = max(1, _AT_ONCE // max(1, len(weight)))
+            for at in range(0, len(rows) if len(weight) else 0, step):
+                these = np.array(rows[at : at + step])
+                text = "".join([some[row] for row in these]).encode("utf-32-le", "surrogatepass")
+                codes = self._codes[np.minimum(np.frombuffer(text, "<u4"), len(self._codes) - 1)].reshape(-1, length)
+                found = self._triples[self._pairs[codes[:, first], codes[:, second]], codes[:, third]]
+                row, place = np.nonzero(found)
+                found = found[row, place]
+                sizes = self._sizes[found]
+                share = np.arange(sizes.sum()) + np.repeat(self._starts[found] - np.cumsum(sizes) + sizes, sizes)
+                cell = np.repeat(row * len(self.names), sizes) + self._places[share]
+                shared = self._shares[share] * np.repeat(weight[place], sizes)
+                near[these] = np.bincount(cell, shared, len(these) * len(self.names)).reshape(len(these), -1)
+        return np.minimum(near, 1.0) ** SHARPNESS
+
+    def of_words(self, some: list[str]) -> np.ndarray:
+        """The largest kernel of each word's parts to every landmark."""
+        own = [parts(word) for word in some]
+        starts = np.cumsum([0, *map(len, own)])[:-1]
+        near = self.near([part for found in own for part in found])
+        return np.maximum.reduceat(near, starts) if some else near
+
+
+def _candidates(text: str) -> set[str]:
+    """The beginnings of the words of a text, marked like the parts of words."""
     own = {_NOT_LETTERS.sub("", word) for word in words(text.lower())}
     return {"^" + word[:size] for word in own for size in STEMS if len(word) >= size}
 
 
 def choose_landmarks(texts: list[str], labels: list[int]) -> list[str]:
     """Word beginnings that together cover the toxic texts and hardly occur in others, and common ones."""
-    own = [_stems(text) for text in texts]
+    own = [_candidates(text) for text in texts]
     toxic, other = Counter(), Counter()
     for found, label in zip(own, labels):
         (toxic if label else other).update(found)
@@ -151,64 +187,54 @@ class ToxicityModel:
     def __post_init__(self):
         self._known: dict[str, float] = {}
 
-    def _word(self, word: str) -> float:
-        near = self.landmarks.word(word)
-        return 0.0 if near is None else float(near @ self.weights)
-
-    def margin(self, text: str | None) -> float:
-        """The largest margin of a text's sentences."""
-        known, most = self._known, 0.0
+    def margins(self, texts: list[str | None]) -> np.ndarray:
+        """The machine's value of each text."""
+        known = self._known
         if len(known) > _MOST_KEPT:
             known.clear()
-        for sentence in _SENTENCE.split((text or "").lower()):
-            total = 0.0
-            for word in set(words(sentence)):
-                value = known.get(word)
-                if value is None:
-                    value = self._word(word)
-                    if len(word) <= _LONGEST:
-                        known[word] = value
-                total += value
-            most = max(most, total)
-        return most + self.intercept
+        own = [set(words((text or "").lower())) for text in texts]
+        new = list({word for found in own for word in found if word not in known})
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[at : at + _WORDS_AT_ONCE]
+            known.update(zip(some, (self.landmarks.of_words(some) @ self.weights).tolist()))
+        margins = np.array([sum(map(known.__getitem__, found)) for found in own]) + self.intercept
+        for word in new:
+            if len(word) > _LONGEST:
+                del known[word]
+        return margins
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        """0 to 1 for each text; a null or empty one scores as one without a telling word."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -50, 50)))
 
     def score(self, text: str | None) -> float:
-        """0 to 1; a null or empty text scores as a sentence without a telling word."""
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(text) + self.shift, -50, 50))))
+        """The score of one text."""
+        return float(self.scores([text])[0])
 
 
-def learn(texts: list[str], labels: list[int]) -> ToxicityModel:
-    """Fits a model to texts labelled 1 (toxic) or 0.
+def _near(texts: list[str], landmarks: Landmarks) -> np.ndarray:
+    """The kernel of each text to every landmark, summed over its different words."""
+    near = np.zeros((len(texts), len(landmarks.names)))
+    for first in range(0, len(texts), 100):
+        own = [set(words(text.lower())) for text in texts[first : first + 100]]
+        known = list(set().union(*own))
+        for at in range(0, len(known), _WORDS_AT_ONCE):
+            some = known[at : at + _WORDS_AT_ONCE]
+            place, of_word = {word: n for n, word in enumerate(some)}, landmarks.of_words(some)
+            for row, found in enumerate(own, first):
+                near[row] += of_word[[place[word] for word in found if word in place]].sum(axis=0)
+    return near
+
 
-    Labels are of documents, but only some sentences of a toxic one are toxic. The first machine takes
-    all sentences; later ones only the highest sentence of each toxic document.
-    """
+def learn(texts: list[str], labels: list[int]) -> ToxicityModel:
+    """Fits a model to texts labelled 1 (toxic) or 0."""
     landmarks = Landmarks(choose_landmarks(texts, labels))
     if not landmarks.names or len(set(labels)) < 2:
         return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
-    own = np.array([Landmarks(landmarks.names).near(name) for name in landmarks.names])
-    values, vectors = np.linalg.eigh((own + own.T) / 2)
-    keep = values > 1e-6
-    whiten = vectors[:, keep] / np.sqrt(values[keep])
-    known, rows, none = {}, [], np.zeros(len(landmarks.names))
-    for doc, text in enumerate(texts):
-        for sentence in set(_SENTENCE.split(text.lower())):
-            own_words = set(words(sentence))
-            known |= {word: landmarks.word(word) for word in own_words.difference(known)}
-            rows.append((doc, sum((known[word] for word in own_words if known[word] is not None), none)))
-    docs, near = np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
-    toxic = np.array(labels)[docs] == 1
-    x, used = near @ whiten, np.ones(len(docs), bool)
-    for _ in range(3):
-        y = np.where(toxic, 1.0, -1.0)[used]
-        w = fit_svm(x[used], y, np.where(y > 0, (y < 0).sum() / max(1, (y > 0).sum()) / 10, 1.0))
-        margins = x @ w[:-1] + w[-1]
-        highest = np.full(len(texts), -np.inf)
-        np.maximum.at(highest, docs, margins)
-        used = ~toxic | (margins == highest[docs])
-    model = ToxicityModel(landmarks, whiten @ w[:-1], float(w[-1]))
-    slope, shift = _calibrate(np.array([model.margin(text) for text in texts]), np.array(labels, float))
-    return ToxicityModel(landmarks, model.weights, model.intercept, slope, shift)
+    near, y = _near(texts, landmarks), np.where(np.array(labels) == 1, 1.0, -1.0)
+    w = fit_svm(near, y, np.where(y > 0, (y < 0).sum() / (y > 0).sum() / 10, 1.0))
+    slope, shift = _calibrate(near @ w[:-1] + w[-1], np.array(labels, float))
+    return ToxicityModel(landmarks, w[:-1], float(w[-1]), slope, shift)
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -228,7 +254,7 @@ def with_score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") ->
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            scores = [shared.value.score(text) for text in batch.column("text").to_pylist()]
+            scores = shared.value.scores(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, name])
 
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
