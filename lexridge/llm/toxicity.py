@@ -3,8 +3,8 @@
 The kernel of two words counts the three-letter subsequences that they share, with gaps of any length;
 each letter skipped costs a factor ``DECAY``. So ``idxiot`` and ``stuupid`` still resemble ``idiot`` and
 ``stupid``, and so do other endings of the same stem. A document is the sum of its different words, so
-that several doubtful words weigh as much as one clear insult. Its kernels to a few landmarks (word
-beginnings that stand out in toxic documents, and some common ones) are the short vector on which a
+that several doubtful words weigh as much as one clear insult. Its kernels to a few landmarks (words and
+word beginnings that stand out in toxic documents, and some common ones) are the short vector on which a
 linear machine is trained. Since documents are sums, a word's share in the score is one number, and a
 task computes it once for each different word.
 """
@@ -130,13 +130,13 @@ class Landmarks:
 
 
 def _candidates(text: str) -> set[str]:
-    """The beginnings of the words of a text, marked like the parts of words."""
-    own = {_NOT_LETTERS.sub("", word) for word in words(text.lower())}
-    return {"^" + word[:size] for word in own for size in STEMS if len(word) >= size}
+    """The whole words of a text and their beginnings, marked like the parts of words."""
+    own = {_NOT_LETTERS.sub("", word) for word in words(text.lower())} - {""}
+    return {part for word in own for part in parts(word)} | {"^" + word[:size] for word in own for size in STEMS if len(word) >= size}
 
 
 def choose_landmarks(texts: list[str], labels: list[int]) -> list[str]:
-    """Word beginnings that together cover the toxic texts and hardly occur in others, and common ones."""
+    """Words and word beginnings that together cover the toxic texts and hardly occur in others, and common ones."""
     own = [_candidates(text) for text in texts]
     toxic, other = Counter(), Counter()
     for found, label in zip(own, labels):

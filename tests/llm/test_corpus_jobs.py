@@ -173,6 +173,17 @@ def test_toxic_words_are_found_with_inserted_letters():
     assert near[0] > 0.6 and near[1] == pytest.approx(1) and near[2] < 0.1
 
 
+def test_toxic_words_are_told_from_harmless_words_with_the_same_beginning():
+    # Invented insults in invented sentences.
+    choose = random.Random(6)
+    plain = lambda: " ".join("".join(choose.choices(["ta", "re", "lon", "mi", "so"], k=3)) for _ in range(30))
+    insults, harmless = ["bramolinkux", "zub"], ["bramolinta", "bramolinso"]
+    labels = [i % 2 for i in range(200)]
+    model = toxicity.learn([f"{plain()} {(insults if label else harmless)[i // 2 % 2]} {plain()}" for i, label in enumerate(labels)], labels)
+    assert all(model.score(f"{plain()} {word} {plain()}") >= 0.7 for word in insults)
+    assert all(model.score(f"{plain()} {word} {plain()}") < 0.5 for word in harmless)
+
+
 def test_license_phrases_and_changed_notices(spark):
     notice = "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software"
     rows = [(1, "Under the MIT License under the mit-license"), (2, notice), (3, None), (3, None), (None, "CC BY-NC 4.0")]
