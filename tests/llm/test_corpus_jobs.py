@@ -192,3 +192,20 @@ def test_license_phrases_and_changed_notices(spark):
         (0, 1, 0, "cc-by-nc", "cc-by-nc"), (1, 2, 0, "mit", "mit"), (2, 0, None, "", "mit")
     ]
     assert sum(row.doc_id == 3 and row.n_words == 0 for row in found) == 2
+
+
+def test_standard_license_headers_are_found_with_a_changed_word(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = {
+        "Some words under the terms of the GNU General Public License as published by": "gpl",
+        gnu.format("program", ""): "gpl",
+        gnu.format("package", "").replace("redistribute", "share"): "gpl",
+        gnu.format("library", "Lesser "): "lgpl",
+        gnu.format("program", "Affero "): "agpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "Redistributions of source code must retain the above copyright notice, this list of terms and the following disclaimer": "bsd",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "you can modify the terms of the general public library": "",
+    }
+    found = license_scan.scan(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert [row.labels for row in sorted(found, key=lambda row: row.doc_id)] == [*texts.values()]
