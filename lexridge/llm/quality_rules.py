@@ -2,22 +2,27 @@
 
 Every text gets a few counts, and the list is learned from labelled ones: sequential covering grows a
 conjunction of thresholds on one half of the labelled rows, one condition after another, prunes it on
-the other half, sets aside the rows that it covers and goes on with the rest. The result is an ordered
-list of readable rules, applied as one conditional expression. Counts and rules run as built-in Spark
-expressions; the learner itself only sees how many labelled rows fall between the thresholds, a table
-whose size does not depend on the number of documents.
+the other half, sets aside the rows that it covers and goes on with the rest, for which it looks for new
+thresholds, so that rare kinds of junk get their turn. The result is an ordered list of readable rules,
+applied as one conditional expression. Counts and rules run as built-in Spark expressions; the learner
+itself only sees how many labelled rows fall between the thresholds, a table whose size does not depend
+on the number of documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from math import log2
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of the words
 MIN_PRECISION = 0.95  # of the rows that a rule rejects
+MAX_CHANCE = 0.001  # that as many rows, taken at random, are all bad
 MAX_RULES = 12
 MAX_CONDITIONS = 3
 
@@ -91,29 +96,50 @@ def base_failed(counts: str = "counts") -> Column:
 def learn(labelled: DataFrame, counts: str = "counts") -> list[Rule]:
     """Rules that reject rows like those labelled 0, from ``labelled`` (doc_id, quality, counts).
 
-    Every labelled row counts; rows without a label or doc_id don't. Without rows of both labels there
-    is no rule.
+    Every labelled row counts, except those that the base rules reject anyway; rows without a label or
+    doc_id don't. Without rows of both labels there is no rule.
     """
-    rows = labelled.where("quality is not null and doc_id is not null").select(
+    rows = labelled.where("quality is not null and doc_id is not null").where(~base_failed(counts)).select(
         (F.col("quality") == 1).alias("good"),
         (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0).alias("grow"),
         *(_feature(name, counts).alias(name) for name in FEATURES),
-    )
-    at = [0.001, 0.05, 0.15, 0.5, 0.75, 0.85, 0.95, 0.999]
-    spread = rows.groupBy("good").agg(*(F.percentile_approx(name, at, 10_000).alias(name) for name in FEATURES)).collect()
-    by_label = {row["good"]: row for row in spread}
-    if len(by_label) < 2:
-        return []
-    edges = {}
-    for name in FEATURES:
-        good, bad = (dict(zip(at, by_label[label][name])) for label in (True, False))
-        # Half way between what good rows reach and what a part of the bad ones exceeds.
-        high = [(good[0.999] + bad[q]) / 2 for q in (0.5, 0.75, 0.85, 0.95) if bad[q] > good[0.999]]
-        low = [(good[0.001] + bad[q]) / 2 for q in (0.05, 0.15, 0.5) if bad[q] < good[0.001]]
-        edges[name] = sorted({*high, *low, good[0.95]})
-    bins = [sum(((F.col(name) >= edge).cast("int") for edge in edges[name]), F.lit(0)).alias(name) for name in FEATURES]
-    cells = rows.select("good", "grow", *bins).groupBy("good", "grow", *FEATURES).count().collect()
-    return cover([row.asDict() for row in cells], edges)
+    ).persist()
+    try:
+        reach = rows.where("good").agg(*(F.percentile_approx(name, [0.001, 0.95, 0.999], 10_000).alias(name) for name in FEATURES)).first()
+        rules: list[Rule] = []
+        while reach[0] and len(rules) < MAX_RULES:
+            left = rows
+            for rule in rules:
+                left = left.where(~_all(rule, F.col))
+            edges = _edges(left, reach)
+            bins = [sum(((F.col(name) >= edge).cast("int") for edge in edges[name]), F.lit(0)).alias(name) for name in FEATURES]
+            cells = left.select("good", "grow", *bins).groupBy("good", "grow", *FEATURES).count().collect()
+            rule = next_rule([row.asDict() for row in cells], edges)
+            if not rule:
+                break
+            rules.append(rule)
+        return rules
+    finally:
+        rows.unpersist()
+
+
+def _edges(rows: DataFrame, reach: Row) -> dict[str, list[float]]:
+    """Thresholds half way between what good rows reach and parts of the bad ones beyond that, however few."""
+    at = [0.05, 0.25, 0.5, 0.75, 0.95]
+    beyond = {
+        f"{name}_{side}": F.percentile_approx(F.when(outside, F.col(name)), at, 10_000)
+        for name in FEATURES
+        for side, outside in (("low", F.col(name) < reach[name][0]), ("high", F.col(name) > reach[name][2]))
+    }
+    found = rows.where("not good").agg(*(value.alias(name) for name, value in beyond.items())).first()
+    return {
+        name: sorted({
+            reach[name][1],
+            *((reach[name][0] + value) / 2 for value in found[f"{name}_low"] or []),
+            *((reach[name][2] + value) / 2 for value in found[f"{name}_high"] or []),
+        })
+        for name in FEATURES
+    }
 
 
 def _matches(cell: dict, rule: Rule, edges: dict[str, list[float]]) -> bool:
@@ -125,47 +151,46 @@ def _totals(cells: list[dict], grow: bool) -> tuple[int, int]:
     return tuple(sum(cell["count"] for cell in cells if cell["grow"] == grow and cell["good"] == good) for good in (False, True))
 
 
-def cover(cells: list[dict], edges: dict[str, list[float]]) -> list[Rule]:
-    """Sequential covering over counted cells (good, grow, count and each feature's bin)."""
-    rules: list[Rule] = []
+def next_rule(cells: list[dict], edges: dict[str, list[float]]) -> Rule:
+    """The best rule over counted cells (good, grow, count and each feature's bin); empty if none is precise enough."""
     conditions = [(name, sign, value) for name in edges for value in edges[name] for sign in (">=", "<")]
-    while len(rules) < MAX_RULES:
-        rule, inside = [], cells
-        while len(rule) < MAX_CONDITIONS and _totals(inside, True)[1]:
-            bad, good = _totals(inside, True)
-            if not bad:
-                break
+    rule, inside = [], cells
+    while len(rule) < MAX_CONDITIONS and _totals(inside, True)[1]:
+        bad, good = _totals(inside, True)
+        if not bad:
+            break
 
-            def gain(condition) -> float:
-                some_bad, some_good = _totals([cell for cell in inside if _matches(cell, [condition], edges)], True)
-                return some_bad * (log2(some_bad / (some_bad + some_good)) - log2(bad / (bad + good))) if some_bad else 0.0
+        def gain(condition) -> float:
+            some_bad, some_good = _totals([cell for cell in inside if _matches(cell, [condition], edges)], True)
+            return some_bad * (log2(some_bad / (some_bad + some_good)) - log2(bad / (bad + good))) if some_bad else 0.0
 
-            best = max(conditions, key=gain)
-            if gain(best) <= 0:
-                break
-            rule.append(best)
-            inside = [cell for cell in inside if _matches(cell, [best], edges)]
+        best = max(conditions, key=gain)
+        if gain(best) <= 0:
+            break
+        rule.append(best)
+        inside = [cell for cell in inside if _matches(cell, [best], edges)]
 
-        def worth(some: Rule) -> float:
-            bad, good = _totals([cell for cell in cells if _matches(cell, some, edges)], False)
-            return bad / (bad + good + 1)
+    def worth(some: Rule) -> float:
+        bad, good = _totals([cell for cell in cells if _matches(cell, some, edges)], False)
+        return bad / (bad + good + 1)
 
-        while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
-            rule = rule[:-1]
-        if not rule or worth(rule) < MIN_PRECISION * (1 - 1 / (2 + sum(_totals(cells, False)))):
-            break
-        rules.append(rule)
-        cells = [cell for cell in cells if not _matches(cell, rule, edges)]
-    return rules
+    while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
+        rule = rule[:-1]
+    # A few rows are enough where bad ones are rare, since so many would hardly be bad by chance.
+    all_bad, all_good = _totals(cells, False)
+    bad, good = _totals([cell for cell in cells if _matches(cell, rule, edges)], False)
+    precise = bad >= MIN_PRECISION * (bad + good) and (all_bad / max(1, all_bad + all_good)) ** bad <= MAX_CHANCE
+    return rule if rule and precise else []
+
+
+def _all(rule: Rule, value: Callable[[str], Column]) -> Column:
+    """Whether all conditions of a rule hold, with ``value`` giving a feature's column."""
+    return reduce(and_, (value(name) >= edge if sign == ">=" else value(name) < edge for name, sign, edge in rule))
 
 
 def kept(rules: list[Rule], counts: str = "counts") -> Column:
     """The verdict of the base rules and then the first learned rule that matches; other rows are kept."""
     verdict = F.when(base_failed(counts), False)
     for rule in rules:
-        tests = [_feature(name, counts) >= value if sign == ">=" else _feature(name, counts) < value for name, sign, value in rule]
-        matched = tests[0]
-        for test in tests[1:]:
-            matched = matched & test
-        verdict = verdict.when(matched, False)
+        verdict = verdict.when(_all(rule, lambda name: _feature(name, counts)), False)
     return verdict.otherwise(True)

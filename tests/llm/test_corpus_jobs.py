@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexridge.llm import byte_bpe, language_id, license_scan, minhash, quality_rules, simhash, toxicity, warc
 from lexridge.llm.components import components
@@ -141,6 +142,18 @@ def test_quality_counts_and_learned_rules(spark):
     assert rules and all(kept[i] == (i < 100) for i in kept)
 
 
+def test_rare_junk_gets_its_own_threshold(spark):
+    # Made-up rows: most junk has three symbols a word, some has one in two words, and much else is too short anyway.
+    text = lambda i, mark, n=60: " ".join(f"w{i}x{j}{mark if j % 2 else mark[1:]}" for j in range(n))
+    rows = [(i, text(i, ""), 1) for i in range(300)] + [(1000 + i, text(i, "$$$$"), 0) for i in range(600)]
+    rows += [(2000 + i, text(i, "$"), 0) for i in range(50)] + [(3000 + i, text(i, "", 9), 0) for i in range(100)]
+    counted = quality_rules.with_counts(spark.createDataFrame(rows, "doc_id long, text string, quality int")).localCheckpoint()
+    few = counted.where("doc_id < 300 or doc_id between 2000 and 2020")
+    for labelled in (counted, few):
+        rules = quality_rules.learn(labelled)
+        assert labelled.where(quality_rules.kept(rules) != (F.col("quality") == 1)).count() == 0
+
+
 def test_minhash_estimates_and_pairs(spark):
     words = [f"w{i}" for i in range(400)]
     text, near, far = " ".join(words), " ".join([*words[:390], "new", *words[391:]]), " ".join(words[::-1])
