@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexridge.llm import language_id, quality_rules, toxicity
 from lexridge.llm.byte_bpe import decode, encode
+from lexridge.llm.clustering import cluster
 from lexridge.llm.encoding import default_tokenizer
 from lexridge.llm.license_scan import scan
 from lexridge.llm.minhash import fingerprints_with_edits
@@ -14,6 +15,7 @@ from lexridge.llm.packing import pack
 from lexridge.llm.simhash import near_duplicates
 from lexridge.llm.token_files import read_token_files, write_token_files
 from lexridge.llm.training import labelled_sample
+from lexridge.llm.url_filter import ALLOW, BLOCK, UNWANTED_HOSTS, judge, prefix_rule
 from lexridge.llm.warc import read_archives, write_archives
 from lexridge.session import work_path
 from lexridge.sources.tables import read_table
@@ -116,3 +118,35 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word", F.col("phrase_labels").alias("base_labels"), "labels", "score"
     )
+
+
+# Hosts that are judged by name, some of them by language folder.
+HOST_RULES = [
+    prefix_rule("org/", ALLOW),
+    prefix_rule("example.org/es/", BLOCK),
+    prefix_rule("example.org/en/1", BLOCK),
+    prefix_rule("com/fr/", ALLOW),
+    prefix_rule("com/de/", BLOCK),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allows or blocks every page by its URL: by the rules for named hosts, else by the words in its host."""
+    judged = judge(read_table(spark, tables_dir, "pages"), HOST_RULES + UNWANTED_HOSTS)
+    named = F.when(F.col("rule").isin([rule.text for rule in HOST_RULES]), F.col("rule"))
+    return judged.select("page_id", "host", "path", named.alias("rule"), F.coalesce("verdict", F.lit(ALLOW)).alias("verdict"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding, with the summed distances and a digest of the centroids."""
+    found = cluster(read_table(spark, tables_dir, "embeddings"))
+    digests = [F.sha2(F.lit(",".join(map(str, centroid.tolist()))), 256) for centroid in found.centroids]
+    pick = lambda values: F.element_at(F.array(*values), F.col("cluster") + 1) if values else F.lit(None)
+    return found.assigned.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        pick([F.lit(total).cast("long") for total in found.inertia]).cast("long").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"),
+        pick(digests).cast("string").alias("centroid_sha256"),
+    )
