@@ -22,6 +22,7 @@ from lexridge.session import work_path
 
 ALLOW, BLOCK = "allow", "block"
 _TOKENS = "[^0-9a-z]+"  # what lies between tokens, once A-Z are lower case
+_SHARES = 32
 _LOWER = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -106,8 +107,11 @@ def judge(pages: DataFrame, rules: list[Rule] | DataFrame) -> DataFrame:
     parsed.select(F.concat("host", "path").alias("target")).where("target <> ''").distinct().write.parquet(stored)
     targets = spark.read.parquet(stored)
     rules = rules.groupBy("text").agg(F.max(F.struct("verdict", "pattern", "tokens", "named")).alias("rule")).select("text", "rule.*")
-    looked_up = targets.select("target", F.explode(F.array_union(_tokens(F.col("target")), F.array(F.lit("")))).alias("token"))
-    fitting = looked_up.join(index(rules, targets), "token").where(F.expr("target rlike pattern"))
+    tokens = F.explode(F.array_union(_tokens(F.col("target")), F.array(F.lit("")))).alias("token")
+    # Common tokens are split over _SHARES keys, each of which has all rules of the token.
+    looked_up = targets.select("target", tokens, F.pmod(F.xxhash64("target"), F.lit(_SHARES)).alias("share"))
+    indexed = index(rules, targets).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1)).cast("array<bigint>")))
+    fitting = looked_up.join(indexed, ["token", "share"]).where(F.expr("target rlike pattern"))
     longest = F.max_by(F.struct(F.col("text").alias("rule"), "verdict"), F.struct("named", F.length("text"), "text")).alias("found")
     judged = fitting.groupBy("target").agg(longest).select("target", "found.*")
     return parsed.withColumn("target", F.concat("host", "path")).join(judged, "target", "left").select("page_id", "host", "path", "rule", "verdict")
