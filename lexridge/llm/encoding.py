@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark.sql import DataFrame
 
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,6 +106,14 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def free_name(docs: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores added until no column of ``docs`` has the name, in capitals or not."""
+    taken = {column.lower() for column in docs.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``size`` bytes of ``text``, one row at least.
 

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from math import log2
+from math import exp, lgamma, log2
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lexridge.llm.encoding import free_name
+
 MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of the words
 MIN_PRECISION = 0.95  # of the rows that a rule rejects
-MAX_CHANCE = 0.001  # that as many rows, taken at random, are all bad
+MAX_CHANCE = 0.001  # that as many rows, taken at random, have so few good ones
 MAX_RULES = 12
 MAX_CONDITIONS = 3
 
@@ -45,10 +47,11 @@ def with_counts(docs: DataFrame, name: str = "counts") -> DataFrame:
 
     n_words, word_chars (characters in words), n_symbols (of ``#*$%&|<>``), n_dup_lines (lines with a
     word that equal an earlier line), n_repeat_words (words in three-word windows that occur twice or
-    more), n_lines (lines with a word) and n_capitals. A null text counts as empty: all are 0.
+    more), n_lines (lines with a word) and n_capitals. A null text counts as empty: all are 0. No column may
+    have the new name yet; :func:`~lexridge.llm.encoding.free_name` finds one.
     """
     columns, text = docs.columns, F.coalesce("text", F.lit(""))
-    words, runs, ordered, starts, lines = (f"{name}_{part}" for part in ("words", "runs", "ordered", "starts", "lines"))
+    words, runs, ordered, starts, lines = (free_name(docs, f"{name}_{part}") for part in ("words", "runs", "ordered", "starts", "lines"))
     split = docs.select("*", F.array_remove(F.split(text, _SPACE), "").alias(words)).select(
         "*",
         F.when(
@@ -176,13 +179,22 @@ def next_rule(cells: list[dict], edges: dict[str, list[float]]) -> Rule:
 
     while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
         rule = rule[:-1]
-    # A few rows are enough where bad ones are rare, since so many would hardly be bad by chance.
-    all_bad, all_good = _totals(cells, False)
-    bad, good = _totals([cell for cell in cells if _matches(cell, rule, edges)], False)
-    precise = bad >= MIN_PRECISION * (bad + good) and (all_bad / max(1, all_bad + all_good)) ** bad <= MAX_CHANCE
+    covered = _totals([cell for cell in cells if _matches(cell, rule, edges)], False)
+    precise = covered[0] >= MIN_PRECISION * sum(covered) and chance(covered, _totals(cells, False)) <= MAX_CHANCE
     return rule if rule and precise else []
 
 
+def chance(covered: tuple[int, int], total: tuple[int, int]) -> float:
+    """The chance that as many rows as ``covered`` (bad, good), drawn from ``total``, have no more good ones.
+
+    It is small where few rows are covered but bad ones are rare, and where good ones are rare but none is covered.
+    """
+    ways = lambda n, k: lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1)
+    n, (all_bad, all_good) = sum(covered), total
+    least = max(0, n - all_bad)
+    return sum(exp(ways(all_good, good) + ways(all_bad, n - good) - ways(all_bad + all_good, n)) for good in range(least, covered[1] + 1))
+
+
 def _all(rule: Rule, value: Callable[[str], Column]) -> Column:
     """Whether all conditions of a rule hold, with ``value`` giving a feature's column."""
     return reduce(and_, (value(name) >= edge if sign == ">=" else value(name) < edge for name, sign, edge in rule))

@@ -14,7 +14,7 @@ from lexridge.llm.minhash import fingerprints_with_edits
 from lexridge.llm.packing import pack
 from lexridge.llm.simhash import near_duplicates
 from lexridge.llm.token_files import read_token_files, write_token_files
-from lexridge.llm.training import labelled_sample
+from lexridge.llm.training import labelled_sample, labelled_texts
 from lexridge.llm.url_filter import ALLOW, BLOCK, UNWANTED_HOSTS, judge, prefix_rule
 from lexridge.llm.warc import read_archives, write_archives
 from lexridge.session import work_path
@@ -96,10 +96,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learns from a bounded sample of the labelled documents in two of three folds."""
-    marked = docs.where(fold(3) != 1).select("doc_id", "text").join(labels.select("doc_id", "toxic").distinct(), "doc_id")
-    sample = labelled_sample(marked.where("toxic = 1"), "toxic", TOXIC_TEXTS).union(
-        labelled_sample(marked.where("toxic = 0"), "toxic", OTHER_TEXTS)
-    )
+    sample = labelled_texts(docs.where(fold(3) != 1), labels, "toxic", {1: TOXIC_TEXTS, 0: OTHER_TEXTS})
     rows = sample.where("text is not null").orderBy("label", "text").collect()
     return toxicity.learn([row["text"] for row in rows], [row["label"] for row in rows])
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexridge.llm.components import components
-from lexridge.llm.encoding import slices
+from lexridge.llm.encoding import free_name, slices
 from lexridge.session import work_path
 
 _BITS = 64
@@ -49,7 +49,10 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def with_fingerprint(docs: DataFrame, name: str = "fingerprint", words: int = 3) -> DataFrame:
-    """``docs`` with the fingerprint of ``text`` as one more column, a signed 64-bit integer."""
+    """``docs`` with the fingerprint of ``text`` as one more column, a signed 64-bit integer.
+
+    No column may have the new name yet; :func:`~lexridge.llm.encoding.free_name` finds one.
+    """
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -192,8 +195,7 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3)
     All columns are kept, whatever their names. Of repeated rows with that doc_id one stays, and of
     a group without any doc_id as well.
     """
-    name = lambda wanted: wanted if wanted not in docs.columns else name(f"{wanted}_")
-    mark, key, first = name("fingerprint_of_text"), name("group_key_of_text"), name("group_id_of_text")
+    mark, key, first = (free_name(docs, name) for name in ("fingerprint_of_text", "group_key_of_text", "group_id_of_text"))
     path = work_path(docs.sparkSession, "simhash")
     with_fingerprint(docs.select("doc_id", "text"), "fingerprint", words).select("doc_id", "fingerprint").write.parquet(path)
     found = groups(docs.sparkSession.read.parquet(path), max_bits).toDF(mark, first, key)

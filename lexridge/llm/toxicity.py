@@ -1,12 +1,13 @@
 """Toxicity scores from a support vector machine on a subsequence string kernel.
 
 The kernel of two words counts the three-letter subsequences that they share, with gaps of any length;
-each letter skipped costs a factor ``DECAY``. So ``idxiot`` and ``stuupid`` still resemble ``idiot`` and
-``stupid``, and so do other endings of the same stem. A document is the sum of its different words, so
-that several doubtful words weigh as much as one clear insult. Its kernels to a few landmarks (words and
-word beginnings that stand out in toxic documents, and some common ones) are the short vector on which a
-linear machine is trained. Since documents are sums, a word's share in the score is one number, and a
-task computes it once for each different word.
+each letter skipped costs a factor ``DECAY``, and the sum is divided by the lengths of both words in that
+space. So ``idxiot`` and ``stuupid`` still resemble ``idiot`` and ``stupid``, and so do other endings of the
+same stem. A document is the sum of its different words, so that several doubtful words weigh as much as one
+clear insult. Nyström's method turns its kernels to a few landmarks (words and word beginnings that stand out
+in toxic documents, and some common ones) into a short vector on which a linear machine is trained. Since
+documents are sums, a word's share in the score is one number, and a task computes it once for each different
+word.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from lexridge.llm.encoding import slices
 
 DECAY = 0.8
-SHARPNESS = 4  # the power of the kernel: a positive-definite kernel's powers are so too
+SHARPNESS = 3  # the power of the kernel: a positive-definite kernel's whole powers are so too
 STEMS = (4, 5, 6)  # letters of a word beginning after the mark of the word's start
 COVERED = 20  # landmarks that a toxic text is to have, where it has as many
 TOXIC_LANDMARKS = 256
@@ -70,8 +71,24 @@ def subsequences(part: str) -> dict[str, float]:
     return found
 
 
+def to_itself(letters: np.ndarray) -> np.ndarray:
+    """The kernel of each row of letters to itself, before any division; rows have three letters or more.
+
+    Subsequences grow letter by letter: ``ending`` has, for each pair of places with the same letter, the weight of
+    all equal subsequences that end there, and ``gaps`` lets them go on after any number of skipped letters.
+    """
+    places = np.arange(letters.shape[1])
+    skipped = places[None, :] - places[:, None] - 1
+    gaps = np.where(skipped >= 0, DECAY ** np.maximum(skipped, 0), 0.0)
+    same = (letters[:, :, None] == letters[:, None, :]).astype(float)
+    ending = same
+    for _ in range(2):
+        ending = same * (gaps.T @ ending @ gaps)
+    return ending.sum(axis=(1, 2))
+
+
 class Landmarks:
-    """The kernel between words and fixed landmarks, 1 for a landmark itself."""
+    """The kernel between words and fixed landmarks: from 0 to 1, which only the landmark itself has."""
 
     def __init__(self, landmarks: list[str]):
         self.names = landmarks
@@ -92,7 +109,7 @@ class Landmarks:
         for place, own in enumerate(of_landmark):
             size = sum(weight**2 for weight in own.values())
             for found, weight in own.items():
-                shares[known[found]].append((place, weight / size))
+                shares[known[found]].append((place, weight / size**0.5))
         self._sizes = np.array([*map(len, shares)])
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._places = np.array([place for own in shares for place, _ in own], np.intp)
@@ -110,7 +127,8 @@ class Landmarks:
             for at in range(0, len(rows) if len(weight) else 0, step):
                 these = np.array(rows[at : at + step])
                 text = "".join([some[row] for row in these]).encode("utf-32-le", "surrogatepass")
-                codes = self._codes[np.minimum(np.frombuffer(text, "<u4"), len(self._codes) - 1)].reshape(-1, length)
+                letters = np.frombuffer(text, "<u4").reshape(-1, length)
+                codes = self._codes[np.minimum(letters, len(self._codes) - 1)]
                 found = self._triples[self._pairs[codes[:, first], codes[:, second]], codes[:, third]]
                 row, place = np.nonzero(found)
                 found = found[row, place]
@@ -118,15 +136,16 @@ class Landmarks:
                 share = np.arange(sizes.sum()) + np.repeat(self._starts[found] - np.cumsum(sizes) + sizes, sizes)
                 cell = np.repeat(row * len(self.names), sizes) + self._places[share]
                 shared = self._shares[share] * np.repeat(weight[place], sizes)
-                near[these] = np.bincount(cell, shared, len(these) * len(self.names)).reshape(len(these), -1)
-        return np.minimum(near, 1.0) ** SHARPNESS
+                of_landmarks = np.bincount(cell, shared, len(these) * len(self.names)).reshape(len(these), -1)
+                near[these] = of_landmarks / np.sqrt(to_itself(letters))[:, None]
+        return near**SHARPNESS
 
     def of_words(self, some: list[str]) -> np.ndarray:
-        """The largest kernel of each word's parts to every landmark."""
+        """The kernel of each word to every landmark, summed over its parts."""
         own = [parts(word) for word in some]
         starts = np.cumsum([0, *map(len, own)])[:-1]
         near = self.near([part for found in own for part in found])
-        return np.maximum.reduceat(near, starts) if some else near
+        return np.add.reduceat(near, starts) if some else near
 
 
 def _candidates(text: str) -> set[str]:
@@ -137,14 +156,13 @@ def _candidates(text: str) -> set[str]:
 
 def choose_landmarks(texts: list[str], labels: list[int]) -> list[str]:
     """Words and word beginnings that together cover the toxic texts and hardly occur in others, and common ones."""
-    own = [_candidates(text) for text in texts]
-    toxic, other = Counter(), Counter()
-    for found, label in zip(own, labels):
-        (toxic if label else other).update(found)
     n_toxic, n_other = max(1, sum(labels)), max(1, len(labels) - sum(labels))
     least = max(3, n_toxic // 200)
-    telling = {stem for stem, n in toxic.items() if n >= least and n / n_toxic > 50 * other[stem] / n_other}
-    open_texts = [[found & telling, COVERED] for found, label in zip(own, labels) if label]
+    toxic = Counter(part for text, label in zip(texts, labels) if label for part in _candidates(text))
+    toxic = {part: n for part, n in toxic.items() if n >= least}  # the others are not worth their memory
+    other = Counter(part for text, label in zip(texts, labels) if not label for part in _candidates(text) & toxic.keys())
+    telling = {part for part, n in toxic.items() if n / n_toxic > 50 * other[part] / n_other}
+    open_texts = [[_candidates(text) & telling, COVERED] for text, label in zip(texts, labels) if label]
     chosen: list[str] = []
     while len(chosen) < TOXIC_LANDMARKS:
         left = Counter(stem for found, _ in open_texts for stem in found)
@@ -160,7 +178,14 @@ def choose_landmarks(texts: list[str], labels: list[int]) -> list[str]:
     return chosen + [stem for stem, _ in other.most_common(COMMON_LANDMARKS) if stem not in chosen]
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def nystroem(kernel: np.ndarray) -> np.ndarray:
+    """Maps kernels to the landmarks to features whose products are the kernel: its inverse square root."""
+    values, vectors = np.linalg.eigh(kernel)
+    large = values > 1e-6 * values.max()
+    return vectors[:, large] / np.sqrt(values[large]) @ vectors[:, large].T
+
+
+def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """The weights and intercept of a linear machine with squared hinge loss, by Newton's method; y is 1 or -1."""
     x = np.hstack((x, np.ones((len(x), 1))))
     w, penalty = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1])
@@ -232,9 +257,11 @@ def learn(texts: list[str], labels: list[int]) -> ToxicityModel:
     if not landmarks.names or len(set(labels)) < 2:
         return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
     near, y = _near(texts, landmarks), np.where(np.array(labels) == 1, 1.0, -1.0)
-    w = fit_svm(near, y, np.where(y > 0, (y < 0).sum() / (y > 0).sum() / 10, 1.0))
-    slope, shift = _calibrate(near @ w[:-1] + w[-1], np.array(labels, float))
-    return ToxicityModel(landmarks, w[:-1], float(w[-1]), slope, shift)
+    to_features = nystroem(landmarks.near(landmarks.names))
+    w = fit_svm(near @ to_features, y, np.where(y > 0, (y < 0).sum() / (y > 0).sum() / 10, 1.0))
+    weights, intercept = to_features @ w[:-1], float(w[-1])
+    slope, shift = _calibrate(near @ weights + intercept, np.array(labels, float))
+    return ToxicityModel(landmarks, weights, intercept, slope, shift)
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -248,7 +275,10 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def with_score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """``docs`` with the score of ``text`` as one more column. All rows and columns are kept."""
+    """``docs`` with the score of ``text`` as one more column. All rows and columns are kept.
+
+    No column may have the new name yet; :func:`~lexridge.llm.encoding.free_name` finds one.
+    """
 
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few landmarks; a process keeps its word scores
 

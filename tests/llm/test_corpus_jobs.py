@@ -182,7 +182,7 @@ def test_toxic_words_are_found_with_inserted_letters():
     labels = [i % 2 for i in range(200)]
     model = toxicity.learn([f"{plain()} {'gudwif' if label else ''} {plain()}" for label in labels], labels)
     assert all(model.score(f"{plain()} {word} {plain()} {word}.") >= 0.7 for word in ("gudwif", "gudxwif"))
-    near = toxicity.Landmarks(["^idiot"]).near(["^idxiot$", "^idiot$", "^ordinary$"])[:, 0] ** (1 / toxicity.SHARPNESS)
+    near = toxicity.Landmarks(["^idiot$"]).near(["^idxiot$", "^idiot$", "^ordinary$"])[:, 0] ** (1 / toxicity.SHARPNESS)
     assert near[0] > 0.6 and near[1] == pytest.approx(1) and near[2] < 0.1
 
 
