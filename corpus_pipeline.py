@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexridge.llm import quality_rules, toxicity
-from lexridge.llm.encoding import default_tokenizer
+from lexridge.llm.encoding import default_tokenizer, free_name
 from lexridge.llm.packing import pack
 from lexridge.llm.queries import TOXIC_FROM, toxicity_model
 from lexridge.llm.simhash import without_near_duplicates
@@ -18,24 +18,21 @@ from lexridge.session import work_path
 from lexridge.sources.tables import read_table
 
 
-def _free_name(docs: DataFrame, wanted: str) -> str:
-    """``wanted``, with underscores added until no column of ``docs`` has the name."""
-    return wanted if wanted not in docs.columns else _free_name(docs, f"{wanted}_")
-
-
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep. Those with a null or short text go."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    path = work_path(spark, "quality")
-    quality_rules.with_counts(docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")).drop("text").write.parquet(path)
-    rules = quality_rules.learn(spark.read.parquet(path).join(labels, "doc_id"))
-    counts = _free_name(docs, "counts_of_text")
-    return quality_rules.with_counts(docs, counts).where(quality_rules.kept(rules, counts)).select(*docs.columns)
+    counts, path = free_name(docs, "counts_of_text"), work_path(spark, "quality")
+    quality_rules.with_counts(docs, counts).write.parquet(path)
+    counted = spark.read.parquet(path)
+    labels = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("labelled"), "quality")
+    # Only ids and counts are joined with the labels, not the texts.
+    labelled = counted.select("doc_id", F.col(counts).alias("counts")).join(labels, F.col("doc_id") == F.col("labelled"))
+    rules = quality_rules.learn(labelled.select("doc_id", "quality", "counts"))
+    return counted.where(quality_rules.kept(rules, counts)).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score as not toxic."""
-    score = _free_name(docs, "toxicity_of_text")
+    score = free_name(docs, "toxicity_of_text")
     scored = toxicity.with_score(docs, toxicity_model(docs, read_table(spark, tables_dir, "labels")), score)
     return scored.where(F.col(score) < TOXIC_FROM).select(*docs.columns)
 
