@@ -29,10 +29,11 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -260,6 +261,37 @@ def exact_solution(m: Moments, lam: float) -> np.ndarray:
         return np.linalg.lstsq(a, m.xy, rcond=None)[0]
 
 
+FITTED = "n_features int, n_rows long, beta array<double>, iterations int, converged boolean"
+
+
+def fit_each(moments: DataFrame, by: str, fit: Callable[[Moments], TrainResult | np.ndarray]) -> DataFrame:
+    """One model per row of ``moments`` (see :func:`second_moments`), fitted where the row is.
+
+    Returns ``by`` and ``FITTED``. ``fit`` is a training run or gives the coefficients alone, which have no
+    iterations. A group whose numbers are too large to train on has a null ``beta``; the others don't notice.
+    """
+
+    def one(flat: Sequence[float], n_rows: int) -> tuple:
+        own = Moments.from_flat(flat, n_rows)
+        try:
+            fitted = fit(own)
+        except ArithmeticError:
+            return own.d, n_rows, None, 0, False
+        if isinstance(fitted, TrainResult):
+            return own.d, n_rows, fitted.beta.tolist(), fitted.iterations, fitted.converged
+        return own.d, n_rows, fitted.tolist() if np.isfinite(fitted).all() else None, None, None
+
+    def fit_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            fitted = [one(flat, int(n)) for flat, n in zip(frame["moments"], frame["n_rows"])]
+            out = pd.DataFrame(fitted, columns=[column.split()[0] for column in FITTED.split(", ")])
+            yield out.astype({"iterations": "Int32", "converged": "boolean"}).assign(**{by: frame[by].to_numpy()})
+
+    rows = moments.select(by, "n_rows", "moments")
+    fitted = rows.mapInPandas(fit_rows, f"{FITTED}, {by} {rows.schema[by].dataType.simpleString()}")
+    return fitted.select(by, *(column.split()[0] for column in FITTED.split(", ")))
+
+
 def collect_moments(moments: DataFrame, key: str) -> dict[str, Moments]:
     """Bring the per-dataset moment vectors (``(d+1)^2`` numbers each) to the driver."""
     return {r[key]: Moments.from_flat(r["moments"], r["n_rows"]) for r in moments.collect()}

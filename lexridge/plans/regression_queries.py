@@ -678,7 +678,7 @@ def ridge_train_job(
     lam: float = 0.0,
     max_iter: int = 100,
     eps: float = 0.01,
-    parts: int = 2,
+    parts: int | None = None,
     model_path: str | None = None,
     run_folder: str | None = None,
 ) -> DataFrame:
@@ -687,13 +687,12 @@ def ridge_train_job(
     Writes under ``run_folder`` (a folder without results of an earlier run; by default a new one
     under the checkpoint folder): ``quarantine/`` (unusable lines), ``trace/`` (one row per update) and
     the model line file at ``model_path`` (default ``run_folder/beta``), overwriting
-    it. ``parts`` is the least parallelism of the training scan: a scan with
-    fewer splits is spread over ``parts`` tasks, a larger one is left as it is.
-    It never changes the result.
+    it. ``parts`` spreads the lines over that many tasks before they are parsed, for files
+    that cannot be split; by default they stay as they are read. It never changes the result.
     """
     run = (run_folder or work_path(spark, f"ridge_train_job-{dataset}")).rstrip("/")
     lines = _lines(spark, tables_dir).where((F.col("split") == "train") & (F.col("dataset") == dataset))
-    if parts and lines.rdd.getNumPartitions() < int(parts):
+    if parts:
         lines = lines.repartition(int(parts))
     dims = dataset_dims(spark, tables_dir, dataset)
     return _train_and_save(lines, dims, dataset, lam, max_iter, eps, model_path or f"{run}/beta", run)
@@ -773,7 +772,7 @@ def ridge_train_test_job(
     lam: float = 0.0,
     max_iter: int = 100,
     eps: float = 0.01,
-    parts: int = 2,
+    parts: int | None = None,
     run_folder: str | None = None,
 ) -> DataFrame:
     """Train, save the model line, reload it and score the test files in one run."""

@@ -9,7 +9,6 @@ fresh private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,18 +63,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{_APP_FOLDER}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -84,6 +71,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in a folder, in order of their names; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().toString() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file (a coefficient line, a similarity) through Hadoop, overwriting it."""
     jvm = spark.sparkContext._jvm
@@ -97,10 +94,6 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
-    """Read one small file back as text."""
-    lp = local_path(path)
-    if lp is not None and os.path.exists(lp):
-        with open(lp, encoding="utf-8", newline="") as fh:
-            return fh.read()
+    """Read one small file back as text, from the same file system that it was written to."""
     rows = spark.read.text(path, wholetext=True).collect()
     return rows[0][0] if rows else ""

@@ -44,11 +44,20 @@ def _is_valid(dims: Mapping[str, int]) -> Column:
     out = F.lit(False)
     for name, d in dims.items():
         out = F.when(F.col("dataset") == name, F.col("line").rlike(valid_line_pattern(int(d)))).otherwise(out)
-    # Only a long exponent or a very long number can be beyond a double's range.
-    in_range = F.when(F.col("line").rlike(r"[eE][+-]?[0-9]{3}|[0-9]{300}"), F.forall(_numbers(), is_finite)).otherwise(True)
+    # Only a long exponent or a very long number, whose exponent may be short, can be beyond a double's range.
+    in_range = F.when(F.col("line").rlike(r"[eE][+-]?[0-9]{3}|[0-9]{200}"), F.forall(_numbers(), is_finite)).otherwise(True)
     return F.coalesce(out & in_range, F.lit(False))
 
 
+def numeric_rows(lines: DataFrame) -> DataFrame:
+    """The lines of two or more finite decimal numbers, whatever their dataset: ``numbers`` instead of ``line``.
+
+    Unlike :func:`scan_labelled_csv` this needs no feature counts, so there may be any number of datasets.
+    """
+    rows = lines.where(F.col("line").rlike(r"^[0-9+\-.eE,\s]+\z")).withColumn("numbers", _numbers())
+    return rows.where((F.size("numbers") > 1) & F.forall("numbers", is_finite)).drop("line")
+
+
 def _numbers() -> Column:
     return F.split(F.col("line"), ",").try_cast("array<double>")
 
@@ -68,14 +77,14 @@ def _fields(line: Column) -> Column:
     return F.transform(F.split(line, ",", -1), strip_space)
 
 
-def parse_labelled_lines(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame:
-    """Every line with its classification.
+def parse_labelled_lines(lines: DataFrame, dims: Mapping[str, int] | DataFrame) -> DataFrame:
+    """Every line with its classification. ``dims`` may also be a table (dataset, d).
 
     Adds ``d``, the trimmed ``fields``, ``reason`` (null for a valid line) and,
     for valid lines, ``features`` and ``label``.
     """
-    spark = lines.sparkSession
-    with_d = lines.join(F.broadcast(dims_frame(spark, dims)), "dataset", "left")
+    counts = dims if isinstance(dims, DataFrame) else F.broadcast(dims_frame(lines.sparkSession, dims))
+    with_d = lines.join(counts, "dataset", "left")
     fields = _fields(F.col("line"))
     staged = with_d.withColumn("fields", fields)
     n = F.size("fields")
@@ -116,9 +125,9 @@ def scan_labelled_csv(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame:
     )
 
 
-def labelled_csv_audit(lines: DataFrame, dims: Mapping[str, int]) -> DataFrame:
+def labelled_csv_audit(lines: DataFrame, dims: Mapping[str, int] | DataFrame) -> DataFrame:
     """One row per distinct invalid ``(path, line_no)`` with its reason and how often it was read."""
-    parsed = parse_labelled_lines(lines.where(~_is_valid(dims)), dims)
+    parsed = parse_labelled_lines(lines if isinstance(dims, DataFrame) else lines.where(~_is_valid(dims)), dims)
     return (
         parsed.where(F.col("reason").isNotNull())
         .groupBy("path", "line_no")

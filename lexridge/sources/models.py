@@ -66,9 +66,9 @@ def write_model_line(models: DataFrame, path: str, mode: str = "overwrite") -> N
 
 def read_model_line(spark: SparkSession, path: str) -> DataFrame:
     """Read model line files written by ``write_model_line`` as ``(model, beta)``."""
-    raw = spark.read.option("basePath", path).text(path)
+    raw = spark.read.schema("value string, model string").option("basePath", path).text(path)  # keys such as 007 stay text
     stripped = strip_space(F.col("value"))
     return raw.where(stripped != "").select(
-        F.col("model").cast("string").alias("model"),
+        F.coalesce("model", F.lit("")).alias("model"),
         F.transform(F.split(stripped, ","), lambda f: strip_space(f).cast("double")).alias("beta"),
     )
