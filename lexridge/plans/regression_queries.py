@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexridge.operators import regression as reg
+from lexridge.operators.resampling import mean_intervals
 from lexridge.plans.common import DATASET_DIMS, persist_to, table
 from lexridge.session import path_exists, read_small_file, work_path, write_small_file
 from lexridge.sources.labelled import feature_counts
@@ -248,6 +249,15 @@ s AS (SELECT model_path, count(*)::BIGINT AS n_rows, avg(pow(label - {_DOT}, 2))
       FROM rows JOIN okm USING (dataset) WHERE split = 'test' GROUP BY model_path)
 SELECT model_path, dataset, lam, status, n_rows, test_mse FROM models LEFT JOIN s USING (model_path)"""
 
+
+def model_error_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each saved model's test error can be trusted: a 95 % interval from resampled test rows."""
+    ok = _models(spark, tables_dir).where(F.col("status") == "ok").select("model_path", "dataset", "beta")
+    scored = reg.add_predictions(_rows(spark, tables_dir, "test").join(ok, "dataset"))
+    found = mean_intervals(scored, "model_path", "squared_error")
+    return found.select("model_path", "n_rows", F.col("mean").alias("test_mse"), "lower", "upper")
+
+
 # ---------------------------------------------------------------- objective, gradient, line search
 
 
