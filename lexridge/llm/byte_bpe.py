@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lexridge.llm.encoding import SPLIT_PATTERN, slices
 
-CHUNK = 1 << 18
+CHUNK = 1 << 15
 OVERLAP = 1 << 12
 _LOOK_AHEAD = 3  # a contraction needs two more letters to be told from an apostrophe
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
