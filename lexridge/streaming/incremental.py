@@ -12,11 +12,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lexridge.operators import text as ops
-from lexridge.session import path_exists, subfolders
+from lexridge.session import path_exists
 from lexridge.streaming import tables as vt
+from lexridge.streaming.parts import completed_parts, totals
 
 
 def _batch_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -29,13 +29,6 @@ def _batch_path(folder: str, batch: str) -> str:
     return f"{folder.rstrip('/')}/batch={quote(batch, safe='')}"
 
 
-def _stored(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """The rows of all completed batches. What an attempt that was cut short left behind is not read."""
-    paths = [path for path in subfolders(spark, folder) if path_exists(spark, f"{path}/_SUCCESS")]
-    reader = spark.read.schema(schema)
-    return reader.parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
 def merge_document_frequency(spark: SparkSession, docs: DataFrame, folder: str, batch: str, text_col: str = "content") -> bool:
     """Add one batch's document frequencies to those stored at ``folder``.
 
@@ -50,7 +43,7 @@ def merge_document_frequency(spark: SparkSession, docs: DataFrame, folder: str,
 
 def stored_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """``(term, df, n_docs, idf)`` over all stored batches."""
-    stored = _stored(spark, folder, "term string, df long").groupBy("term").agg(F.sum("df").alias("df"))
+    stored = totals(spark, folder, "term string", "df long")
     n = stored.where(F.col("term").isNull()).select(F.col("df").alias("n_docs"))
     dfs = stored.where(F.col("term").isNotNull()).select("term", "df")
     return ops.idf_from_counts(dfs, n).select("term", "df", "n_docs", "idf")
@@ -70,9 +63,9 @@ def refresh_document_vectors(
     path = _batch_path(f"{root}/tf", batch)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         tf = ops.document_term_counts(docs, key, text_col).select(key, "term", "tf")
-        stored = _stored(spark, f"{root}/tf", tf.schema)
+        stored = completed_parts(spark, f"{root}/tf", tf.schema)
         tf.join(stored.select(key).distinct(), key, "left_anti").write.mode("overwrite").parquet(path)
-    tf = _stored(spark, f"{root}/tf", docs.select(key).schema.add("term", "string").add("tf", "long"))
+    tf = completed_parts(spark, f"{root}/tf", docs.select(key).schema.add("term", "string").add("tf", "long"))
     idf = stored_document_frequency(spark, f"{root}/df").select("term", "idf")
     vectors = ops.tfidf(tf, idf).select(key, "term", "tf", "idf", "tfidf")
     vt.write_version(vectors, f"{root}/vectors", max(vt.versions(spark, f"{root}/vectors"), default=0) + 1)

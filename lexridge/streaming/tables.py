@@ -1,19 +1,12 @@
-"""Versioned result tables kept current by streaming micro-batches or batch merges.
+"""Result tables that each batch of documents makes anew, such as vectors whose weights all change with N.
 
-Plain parquet has no in-place update, so a keyed table is kept as numbered
-versions: ``<folder>/v=<n>/`` holds the whole table after update ``n``. An upsert
-reads the latest version, replaces the rows whose keys arrive and writes the
-next version; readers always see the latest complete version (one with a
-``_SUCCESS`` marker). Writing version ``n`` twice gives the same content, so a
-micro-batch replayed after a failure is harmless.
+``<folder>/v=<n>/`` holds the whole table after update ``n``. Readers see the latest complete version, one with a
+``_SUCCESS`` marker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexridge.session import path_exists
 
@@ -49,25 +42,3 @@ def latest(spark: SparkSession, folder: str, schema: str | None = None) -> DataF
 def write_version(df: DataFrame, folder: str, version: int) -> None:
     """Write the whole table as version ``version`` (overwriting a partial earlier attempt)."""
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/v={version:012d}")
-
-
-def upsert(spark: SparkSession, folder: str, changes: DataFrame, keys: Sequence[str], version: int) -> None:
-    """Replace or insert ``changes`` by ``keys`` and store the result as ``version``.
-
-    ``changes`` carries the new full values of the keys it names (as a streaming
-    aggregate in update mode emits them). A version already complete is left alone.
-    """
-    if version in versions(spark, folder):
-        return
-    current = latest(spark, folder)
-    if current is None:
-        merged = changes
-    else:
-        arrived = changes.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        same = None
-        for k in keys:
-            cond = current[k].eqNullSafe(arrived[f"_k_{k}"])
-            same = cond if same is None else same & cond
-        kept = current.join(arrived, same, "left_anti")
-        merged = kept.unionByName(changes)
-    write_version(merged, folder, version)

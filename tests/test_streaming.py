@@ -7,7 +7,7 @@ import os
 
 from lexridge.operators import text as ops
 from lexridge.sources.tables import SCHEMAS
-from lexridge.streaming import incremental, jobs
+from lexridge.streaming import incremental, jobs, parts
 from lexridge.streaming import tables as vt
 
 
@@ -26,7 +26,7 @@ def test_running_tf_over_arriving_files_and_restart(spark, tmp_path):
     def run():
         stream = jobs.file_stream(spark, landing + "/*", SCHEMAS["text_lines"])
         jobs.running_term_frequency(stream, result, ckpt)
-        return {r.term: r.tf for r in vt.latest(spark, result).collect()}
+        return {r.term: r.tf for r in jobs.term_frequency_table(spark, result).collect()}
 
     assert run() == {"hello": 2, "world": 1, "again": 1}
     _land(spark, landing, "part2", second)
@@ -35,13 +35,17 @@ def test_running_tf_over_arriving_files_and_restart(spark, tmp_path):
     assert run() == {"hello": 2, "world": 3, "again": 1}
 
 
-def test_upsert_treats_null_keys_as_keys(spark, tmp_path):
+def test_a_repeated_or_broken_batch_counts_once(spark, tmp_path):
     folder = str(tmp_path / "t")
-    schema = "term string, df long"
-    vt.upsert(spark, folder, spark.createDataFrame([(None, 1), ("a", 1)], schema), ["term"], 1)
-    vt.upsert(spark, folder, spark.createDataFrame([(None, 3)], schema), ["term"], 2)
-    vt.upsert(spark, folder, spark.createDataFrame([(None, 99)], schema), ["term"], 2)  # replayed batch
-    assert sorted(vt.latest(spark, folder).collect(), key=repr) == sorted([(None, 3), ("a", 1)], key=repr)
+    store = parts.adding_to(folder, lambda batch: batch)
+    frame = lambda *rows: spark.createDataFrame(rows, "term string, df long")
+    store(frame((None, 1), ("a", 1)), 0)
+    store(frame((None, 99)), 1)
+    store(frame((None, 2), ("b", 1)), 1)  # the same batch again
+    store(frame((None, 50)), 2)
+    os.remove(f"{folder}/batch={2:012d}/_SUCCESS")  # as if the attempt had died before it was complete
+    assert {tuple(row) for row in parts.totals(spark, folder, "term string", "df long").collect()} == {(None, 3), ("a", 1), ("b", 1)}
+    assert parts.totals(spark, f"{folder}/none", "term string", "df long").count() == 0
 
 
 def test_merge_twice_adds_nothing(spark, tmp_path):
@@ -86,7 +90,7 @@ def test_daily_counts_keep_late_files(spark, tmp_path):
     result, ckpt = str(tmp_path / "result"), str(tmp_path / "ckpt")
     stream = jobs.file_stream(spark, landing + "/*", schema)
     jobs.running_daily_term_counts(stream, result, ckpt)
-    got = {(r.day.isoformat(), r.term): r.tf for r in vt.latest(spark, result).collect()}
+    got = {(r.day.isoformat(), r.term): r.tf for r in jobs.daily_term_table(spark, result).collect()}
     assert got == {
         ("2026-03-01", "alpha"): 1,
         ("2026-03-01", "beta"): 1,
@@ -109,7 +113,7 @@ def test_streaming_test_error_quarantines_and_sums(spark, tmp_path):
     result, quarantine, ckpt = (str(tmp_path / n) for n in ("result", "quarantine", "ckpt"))
     stream = jobs.file_stream(spark, landing + "/*", schema)
     jobs.running_test_error(stream, models, {"tiny": 3}, result, quarantine, ckpt)
-    got = jobs.test_error_table(vt.latest(spark, result)).collect()
+    got = jobs.test_error_table(spark, result).collect()
     assert [(r.dataset, r.n_rows) for r in got] == [("tiny", 2)]
     assert got[0].mse == (16.0 + 1.0) / 2
     bad = spark.read.parquet(quarantine).collect()
