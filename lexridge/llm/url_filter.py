@@ -86,7 +86,7 @@ def index(rules: DataFrame, targets: DataFrame) -> DataFrame:
     """
     tokens = rules.select("text", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))).alias("token"))
     held = targets.select(F.explode(_tokens(F.col("target"))).alias("token"))
-    counts = held.join(tokens.select("token").distinct(), "token", "left_semi").groupBy("token").count()
+    counts = held.groupBy("token").count()  # first of all, so that a common token is one row per task
     rarest = F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")
     return rules.join(tokens.join(counts, "token", "left").groupBy("text").agg(rarest), "text")
 
