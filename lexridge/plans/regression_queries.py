@@ -507,9 +507,9 @@ def ridge_train_trace(
     return _trace_frame(spark, _train(spark, tables_dir, dataset, lam, max_iter, eps))
 
 
-def _test_mse(spark: SparkSession, tables_dir: str, fitted: DataFrame) -> DataFrame:
-    """``(dataset, lam, n_test, test_mse)`` of fitted ``(dataset, lam, beta)`` models on the test rows."""
-    rows = _rows(spark, tables_dir, "test")
+def _test_mse(spark: SparkSession, tables_dir: str, fitted: DataFrame, dataset: str | None = None) -> DataFrame:
+    """``(dataset, lam, n_test, test_mse)`` of fitted ``(dataset, lam, beta)`` models on the test rows, all or one dataset's."""
+    rows = _rows(spark, tables_dir, "test", dataset)
     scored = reg.add_predictions(rows.join(fitted, "dataset"))
     return scored.groupBy("dataset", "lam").agg(
         F.count(F.lit(1)).alias("n_test"), F.avg("squared_error").alias("test_mse")
@@ -529,7 +529,7 @@ def ridge_holdout_mse(
     """Train from zero coefficients, then the test mean squared error of the trained model."""
     res = _train(spark, tables_dir, dataset, lam, max_iter, eps)
     fitted = _fitted_frame(spark, [(dataset, lam, res)])
-    scores = _test_mse(spark, tables_dir, fitted.select("dataset", "lam", "beta"))
+    scores = _test_mse(spark, tables_dir, fitted.select("dataset", "lam", "beta"), dataset)
     return fitted.join(scores, ["dataset", "lam"], "left").select(
         "dataset", "lam", "iterations", "converged", "train_objective", "test_mse"
     )
