@@ -19,9 +19,11 @@ from lexridge.sources.text import numbered_lines
 
 def folder_lines(spark: SparkSession, train: str, test: str) -> DataFrame:
     """The lines of CSV files in dataset folders below two folders, ``<train>/<dataset>/...`` and ``<test>/<dataset>/...``."""
+    # Paths are percent-encoded, but a plus sign in them is a plus sign.
+    name = F.url_decode(F.replace(F.element_at(F.split("path", "/"), -2), F.lit("+"), F.lit("%2B"))).alias("dataset")
     of_split = [
         numbered_lines(spark, f"{folder.rstrip('/')}/*").select(
-            F.element_at(F.split("path", "/"), -2).alias("dataset"), F.lit(split).alias("split"), "path", "line_no", "line"
+            name, F.lit(split).alias("split"), "path", "line_no", "line"
         )
         for split, folder in (("train", train), ("test", test))
     ]

@@ -65,11 +65,11 @@ def test_a_thousand_datasets_train_apart_from_each_other(spark, tmp_path):
 
 def test_dataset_folders_are_read_from_files(spark, tmp_path):
     for split, lines in (("train", ["1,2,3", "1,4,5"]), ("test", ["1,1,1"])):
-        (tmp_path / split / "small set").mkdir(parents=True)
-        (tmp_path / split / "small set" / "a.csv").write_text("\n".join(lines))
+        (tmp_path / split / "small+new set").mkdir(parents=True)
+        (tmp_path / split / "small+new set" / "a.csv").write_text("\n".join(lines))
     found = {(row.dataset, row.split, row.line_no, row.line) for row in folder_lines(spark, str(tmp_path / "train"), str(tmp_path / "test")).collect()}
     assert {(split, n, line) for _, split, n, line in found} == {("train", 1, "1,2,3"), ("train", 2, "1,4,5"), ("test", 1, "1,1,1")}
-    assert len({dataset for dataset, *_ in found}) == 1
+    assert {dataset for dataset, *_ in found} == {"small+new set"}
 
 
 @pytest.mark.parametrize("files", [[(0, 60)], [(40, 60), (0, 7), (7, 40)]])
