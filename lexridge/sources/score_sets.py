@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexridge.functions.pairtext import pair_line, parse_pair_line
-from lexridge.session import path_exists
+from lexridge.session import path_exists, subfolders
 
 BUCKETS = 64
 _NAMES = "set_path string, part_file string, line_no long, line string, buckets int, bucket int"
@@ -31,6 +31,8 @@ def write_set_folders(scores: DataFrame, path: str, key: str, value: str, integr
 
 def read_set_folders(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The readable lines of all sets written by :func:`write_set_folders`: key, term, score."""
+    if not subfolders(spark, path):  # nothing was written, and without a folder Spark knows no key
+        return spark.createDataFrame([], f"{key} string, term string, score double")
     lines = spark.read.schema(f"value string, {key} string").text(path)  # names such as 007 stay text
     parsed = lines.select(F.coalesce(key, F.lit("")).alias(key), parse_pair_line("value").alias("pair"))
     return parsed.where("pair.ok").select(key, "pair.term", "pair.score")
