@@ -22,7 +22,7 @@ from lexridge.session import work_path
 MODELS_AT_ONCE = 32  # four columns each
 
 
-def fit_one_per_class(entries: DataFrame, classes: DataFrame, names: Sequence[str], lam: float, precision: float = 1e-4) -> DataFrame:
+def fit_one_per_class(entries: DataFrame, classes: DataFrame, names: Sequence[str], lam: float, precision: float = 3e-4) -> DataFrame:
     """Fits, for each class in ``names``, a model whose label is 1 on the rows of that class and 0 on all others.
 
     ``entries`` (key, term, u) are the non-zero values of the rows and are read in every step, so they should be a

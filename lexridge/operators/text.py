@@ -275,6 +275,31 @@ def pair_scores(pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: s
     return matched.groupBy(left_key, right_key).agg(F.sum(F.col("_lu") * F.col("_ru")).alias("similarity"))
 
 
+def equal_documents(counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(doc_id, corpus, first_doc)``: the smallest id in the corpus with the same terms, each as often.
+
+    ``counts`` is ``(doc_id, term, tf)`` and ``docs`` ``(doc_id, corpus)``, each id once; documents without terms are
+    left out. Term counts are compared by their number and 128 bits of hashes, which combine before the shuffle.
+    """
+    held = [F.bit_xor(F.xxhash64(F.lit(seed), "term", "tf")).alias(f"_held{seed}") for seed in (0, 1)]
+    prints = counts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_terms"), *held).join(docs.select("doc_id", "corpus"), "doc_id")
+    alike = ["corpus", "_terms", "_held0", "_held1"]
+    return prints.join(prints.groupBy(*alike).agg(F.min("doc_id").alias("first_doc")), alike).select("doc_id", "corpus", "first_doc")
+
+
+def between_members(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between the first documents of groups, written out for all their members.
+
+    ``links`` is ``(a, b, similarity)``; one with a = b stands for the pairs within a group. ``members`` is
+    ``(doc_id, corpus, first_doc)``. Returns ``(corpus, doc_lo, doc_hi, similarity)``.
+    """
+    left = members.select(F.col("first_doc").alias("a"), F.col("doc_id").alias("_one"), "corpus")
+    right = members.select(F.col("first_doc").alias("b"), F.col("doc_id").alias("_other"))
+    return links.join(left, "a").join(right, "b").where("a <> b or _one < _other").select(
+        "corpus", F.least("_one", "_other").alias("doc_lo"), F.greatest("_one", "_other").alias("doc_hi"), "similarity"
+    )
+
+
 def same_scope(queries: DataFrame, docs: DataFrame, on: Sequence[str], scope: str | None) -> DataFrame:
     """Joins queries and documents on ``on`` and, for queries with a value in ``scope``, on that as well."""
     if scope is None:

@@ -564,26 +564,22 @@ def all_pairs_similarity(spark: SparkSession, tables_dir: str, threshold: float
     Exact: candidate pairs share a term in both prefixes under a rare-first term
     order (a pair that shares none cannot reach the threshold), and every
     candidate is scored with its whole vectors. No term is dropped.
+
+    Documents of a corpus with the same term counts are scored as one. Their pairs
+    are only written out in the result.
     """
     model = CorpusModel(spark, tables_dir)
-    units = model.units().join(model.docs, "doc_id")
+    same = persist_to(ops.equal_documents(model.counts, model.docs), work_path(spark, "equal_documents"))
+    units = model.units().join(same.where("doc_id = first_doc").select("doc_id", "corpus"), "doc_id")
     prefix = ops.prefix_terms(units.join(model.idf.select("term", "df"), "term"), "doc_id", ["df", "term"], threshold)
-    a = prefix.select("corpus", "term", F.col("doc_id").alias("doc_lo"))
-    b = prefix.select("corpus", "term", F.col("doc_id").alias("doc_hi"))
-    cands = a.join(b, ["corpus", "term"]).where(F.col("doc_lo") < F.col("doc_hi")).select("corpus", "doc_lo", "doc_hi").distinct()
+    a = prefix.select("corpus", "term", F.col("doc_id").alias("a"))
+    b = prefix.select("corpus", "term", F.col("doc_id").alias("b"))
+    cands = a.join(b, ["corpus", "term"]).where("a < b").select("a", "b").distinct()
     uv = units.select("doc_id", "term", "u")
-    scores = ops.pair_scores(
-        cands.select("doc_lo", "doc_hi"),
-        uv.withColumnRenamed("doc_id", "doc_lo"),
-        uv.withColumnRenamed("doc_id", "doc_hi"),
-        "doc_lo",
-        "doc_hi",
-    )
-    return (
-        scores.where(F.col("similarity") >= threshold)
-        .join(cands, ["doc_lo", "doc_hi"])
-        .select("corpus", "doc_lo", "doc_hi", "similarity")
-    )
+    scores = ops.pair_scores(cands, uv.withColumnRenamed("doc_id", "a"), uv.withColumnRenamed("doc_id", "b"), "a", "b")
+    with_itself = uv.groupBy("doc_id").agg(F.sum(F.col("u") * F.col("u")).alias("similarity"))
+    links = scores.union(with_itself.select("doc_id", "doc_id", "similarity")).where(F.col("similarity") >= threshold)
+    return ops.between_members(links, same).select("corpus", "doc_lo", "doc_hi", "similarity")
 
 
 ALL_PAIRS_SIMILARITY_SQL = f"""

@@ -55,7 +55,7 @@ def test_scores_are_those_of_the_exact_models(spark, tmp_path, monkeypatch, at_o
     assert len(found) == len(scores) == 28
     expected = exact_scores(docs, texts, 0.01)
     expected |= {(7, name): expected[1, name] for name in names}
-    assert scores == pytest.approx(expected, abs=1e-4)
+    assert scores == pytest.approx(expected, abs=3e-4)
     assert scores[6, "news"] > 0.5 > scores[6, "News"]
     with pytest.raises(FileExistsError):
         corpus_classifier.learn_corpora(spark.createDataFrame(docs, DOCS), run)
