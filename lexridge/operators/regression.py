@@ -301,15 +301,8 @@ def collect_moments(moments: DataFrame, key: str) -> dict[str, Moments]:
 
 
 def _literal(values: np.ndarray) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def _expanded_dot(x: Column, values: np.ndarray) -> Column:
-    """``x.values`` as a sum of ``x[i] * v_i`` terms, which whole-stage codegen compiles."""
-    out = F.lit(0.0)
-    for i, v in enumerate(values):
-        out = out + x.getItem(i) * F.lit(float(v))
-    return out
+    """An array as a single text literal, which Spark parses once; thousands of values stay one expression."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
 
 
 def train_by_scan(
@@ -325,7 +318,8 @@ def train_by_scan(
 
     ``rows`` should be persisted by the caller. Each update costs two passes: one
     for the objective and gradient at the current point, one for the curvature
-    ``mean((x.g)^2)`` along the gradient.
+    ``mean((x.g)^2)`` along the gradient. Objective and gradient are one vector mean, so
+    the plan doesn't grow with the number of features.
     """
     d = rows.select(F.size("features")).first()[0]
     x = F.col("features")
@@ -335,9 +329,10 @@ def train_by_scan(
     def at(beta: np.ndarray) -> tuple[float, np.ndarray]:
         key = beta.tobytes()
         if key not in cache:
-            r = y - _expanded_dot(x, beta)
-            aggs = [F.avg(r * r)] + [F.avg(F.lit(-2.0) * r * x.getItem(i)) for i in range(d)]
-            vals = rows.agg(*aggs).first()
+            r = y - dot(x, _literal(beta))
+            slopes = F.zip_with(x, F.array_repeat(r, d), lambda v, rest: -2.0 * rest * v)  # r is worked out once, not per feature
+            means = Summarizer.mean(array_to_vector(F.concat(F.array(r * r), slopes)))
+            vals = rows.agg(vector_to_array(means)).first()[0]
             obj = float(vals[0]) + lam * float(beta @ beta)
             grad = np.array(vals[1:], dtype=np.float64) + 2.0 * lam * beta
             cache.clear()
@@ -345,7 +340,7 @@ def train_by_scan(
         return cache[key]
 
     def curvature(g: np.ndarray) -> float:
-        xg = _expanded_dot(x, g)
+        xg = dot(x, _literal(g))
         return float(rows.agg(F.avg(xg * xg)).first()[0]) + lam * float(g @ g)
 
     b0 = np.zeros(d) if beta0 is None else np.asarray(beta0, dtype=np.float64)

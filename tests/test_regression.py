@@ -128,6 +128,16 @@ def test_training_by_scan_agrees_with_moments(spark):
     assert np.allclose(a.beta, b.beta, rtol=1e-8, atol=1e-10)
 
 
+def test_two_thousand_features_are_trained_by_scan(spark):
+    x, y = _data(n=60, d=2000, seed=6)
+    rows = _rows_frame(spark, x / 50, y).cache()
+    found = reg.train_by_scan(rows, 0.1, 3, 1e-6)
+    rows.unpersist()
+    beta, steps, _ = _brute_force_train(x / 50, y, 0.1, 3, 1e-6)
+    assert found.iterations == steps == 3
+    assert np.allclose(found.beta, beta, rtol=1e-8, atol=1e-10)
+
+
 def test_max_iter_zero_returns_zeros(spark):
     x, y = _data()
     moments = reg.collect_moments(reg.second_moments(_rows_frame(spark, x, y), ["dataset"]), "dataset")["tiny"]
