@@ -6,6 +6,7 @@ import os
 
 
 from lexridge.operators import text as ops
+from lexridge.plans import stream_queries, text_queries
 from lexridge.sources.tables import SCHEMAS
 from lexridge.streaming import incremental, jobs, parts
 from lexridge.streaming import tables as vt
@@ -135,3 +136,14 @@ def test_batch_cutoff_is_utc_in_any_session_time_zone(spark, sf001):
     cut = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     before = sum(1 for r in docs.select("mtime").collect() if r.mtime.replace(tzinfo=dt.timezone.utc) < cut)
     assert sizes == [before, docs.count() - before]
+
+
+def test_probes_stored_as_a_folder_of_part_files_are_answered(spark, tmp_path):
+    """The texts are made up for the test."""
+    docs = [(n, f"{n}.txt", "mail", None, text) for n, text in enumerate(["red apple", "green apple", "red brick", None])]
+    probes = [(n, None, None, text) for n, text in enumerate(["a red apple", "green", "brick", ""])]
+    for name, rows in (("text_docs", docs), ("probe_texts", probes)):
+        spark.createDataFrame(rows, SCHEMAS[name]).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = stream_queries.streaming_probe_similarity(spark, str(tmp_path)).select("probe_id", "rank", "doc_id").collect()
+    expected = text_queries.probe_nearest_docs(spark, str(tmp_path)).select("probe_id", "rank", "doc_id").collect()
+    assert sorted(found) == sorted(expected) and len(found) == 5
