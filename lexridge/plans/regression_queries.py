@@ -178,7 +178,7 @@ FROM okm, range(1, len(beta) + 1) t(i)"""
 
 def _scored(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
     rows = _distinct_rows(spark, tables_dir, split)
-    return reg.add_predictions(rows.join(_serving_models(spark, tables_dir), "dataset"))
+    return reg.add_predictions(rows.join(F.broadcast(_serving_models(spark, tables_dir)), "dataset"))
 
 
 def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ FROM drows JOIN serving USING (dataset)"""
 
 def mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test mean squared error of each dataset's saved model, every test row read counted."""
-    scored = reg.add_predictions(_rows(spark, tables_dir, "test").join(_serving_models(spark, tables_dir), "dataset"))
+    scored = reg.add_predictions(_rows(spark, tables_dir, "test").join(F.broadcast(_serving_models(spark, tables_dir)), "dataset"))
     return reg.mean_squared_error(scored, ["dataset"])
 
 
@@ -237,7 +237,7 @@ def model_scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test error of every saved model on its own dataset; null scores for models that do not parse."""
     models = _models(spark, tables_dir)
     ok = models.where(F.col("status") == "ok").select("model_path", "dataset", "beta")
-    scored = reg.add_predictions(_rows(spark, tables_dir, "test").join(ok, "dataset"))
+    scored = reg.add_predictions(_rows(spark, tables_dir, "test").join(F.broadcast(ok), "dataset"))
     scores = reg.mean_squared_error(scored, ["model_path"]).withColumnRenamed("mse", "test_mse")
     return models.join(scores, "model_path", "left").select(
         "model_path", "dataset", "lam", "status", "n_rows", "test_mse"
@@ -253,7 +253,7 @@ SELECT model_path, dataset, lam, status, n_rows, test_mse FROM models LEFT JOIN
 def model_error_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each saved model's test error can be trusted: a 95 % interval from resampled test rows."""
     ok = _models(spark, tables_dir).where(F.col("status") == "ok").select("model_path", "dataset", "beta")
-    scored = reg.add_predictions(_rows(spark, tables_dir, "test").join(ok, "dataset"))
+    scored = reg.add_predictions(_rows(spark, tables_dir, "test").join(F.broadcast(ok), "dataset"))
     found = mean_intervals(scored, "model_path", "squared_error")
     return found.select("model_path", "n_rows", F.col("mean").alias("test_mse"), "lower", "upper")
 
@@ -262,9 +262,13 @@ def model_error_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train rows joined with every penalised model of their dataset, with residuals."""
+    """Train rows joined with every penalised model of their dataset, with residuals.
+
+    The models, one line each, go to the rows. There are few datasets, so rows shuffled by theirs would end in a few tasks.
+    """
     rows = _rows(spark, tables_dir, "train")
-    return reg.add_predictions(rows.join(_penalised_models(spark, tables_dir), "dataset"))
+    models = _penalised_models(spark, tables_dir).withColumn("penalty", F.col("lam") * _penalty())
+    return reg.add_predictions(rows.join(F.broadcast(models), "dataset"))
 
 
 def _penalty(beta: str = "beta") -> F.Column:
@@ -276,10 +280,9 @@ def ridge_objective(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = _train_scored(spark, tables_dir).groupBy("model_path").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("squared_error").alias("mse"),
-        F.first("lam").alias("lam"),
-        F.first("beta").alias("beta"),
+        F.first("penalty").alias("penalty"),
     )
-    return agg.select("model_path", "n_rows", (F.col("mse") + F.col("lam") * _penalty()).alias("objective"))
+    return agg.select("model_path", "n_rows", (F.col("mse") + F.col("penalty")).alias("objective"))
 
 
 RIDGE_OBJECTIVE_SQL = f"""WITH {PARSED_EXAMPLES_SQL}, {PARSED_MODELS_SQL.replace(_DIMS_SQL + ",", "")}
@@ -510,7 +513,7 @@ def ridge_train_trace(
 def _test_mse(spark: SparkSession, tables_dir: str, fitted: DataFrame, dataset: str | None = None) -> DataFrame:
     """``(dataset, lam, n_test, test_mse)`` of fitted ``(dataset, lam, beta)`` models on the test rows, all or one dataset's."""
     rows = _rows(spark, tables_dir, "test", dataset)
-    scored = reg.add_predictions(rows.join(fitted, "dataset"))
+    scored = reg.add_predictions(rows.join(F.broadcast(fitted), "dataset"))
     return scored.groupBy("dataset", "lam").agg(
         F.count(F.lit(1)).alias("n_test"), F.avg("squared_error").alias("test_mse")
     )

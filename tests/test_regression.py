@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from lexridge.operators import regression as reg
+from lexridge.plans import regression_queries
 from lexridge.sources.labelled import labelled_csv_audit, parse_labelled_lines, scan_labelled_csv
 from lexridge.sources.models import parse_model_lines
 
@@ -194,3 +195,14 @@ def test_model_lines_round_trip_exactly(spark, tmp_path):
         assert back == {f"m{i}": b for i, b in enumerate(betas)}
 
     check()
+
+
+@pytest.mark.parametrize("name", ["ridge_objective", "mse"])
+def test_rows_are_not_shuffled_by_their_dataset(spark, sf0001, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were many
+    try:
+        plan = getattr(regression_queries, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [dataset" in plan and " SortMergeJoin [dataset" not in plan
