@@ -379,7 +379,7 @@ def line_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     grads = _gradients(scored).select("model_path", "lam", "beta", "mse", "gradient")
     rows = _rows(spark, tables_dir, "train").select("dataset", "features", "label")
     models = _penalised_models(spark, tables_dir).select("model_path", "dataset").join(grads, "model_path")
-    along = rows.join(models, "dataset").select(
+    along = rows.join(F.broadcast(models), "dataset").select(
         "model_path",
         (F.col("label") - reg.dot("features", "beta")).alias("r"),
         reg.dot("features", "gradient").alias("xg"),

@@ -197,7 +197,7 @@ def test_model_lines_round_trip_exactly(spark, tmp_path):
     check()
 
 
-@pytest.mark.parametrize("name", ["ridge_objective", "mse", "ridge_gradient", "gradient_check"])
+@pytest.mark.parametrize("name", ["ridge_objective", "mse", "ridge_gradient", "gradient_check", "line_search"])
 def test_rows_are_not_shuffled_by_their_dataset(spark, sf0001, name):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were many
