@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -72,6 +73,24 @@ def test_a_million_features(spark):
     assert count == 500_000 and (least, most) == pytest.approx((math.sqrt(0.001) / 2,) * 2)
 
 
+def test_rows_in_several_blocks_stay_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(sparse_ridge, "BLOCK_ENTRIES", 50)
+    plans, stored = [], sparse_ridge._stored
+    monkeypatch.setattr(sparse_ridge, "_stored", lambda frame: plans.append(frame._jdf.queryExecution().executedPlan().toString()) or stored(frame))
+    draw = np.random.default_rng(5)
+    x = draw.random((60, 12)) * (draw.random((60, 12)) < 0.5) / 4
+    entries = [(row, f"t{term}", float(x[row, term])) for row, term in zip(*x.nonzero())]
+    entries = spark.createDataFrame([(int(row), term, u) for row, term, u in entries], "key long, term string, u double")
+    classes = spark.createDataFrame([(row, "abc"[row % 3] if row % 4 else None) for row in range(60)], "key long, class string")
+    found = sparse_ridge.fit_one_per_class(entries, classes, ["a", "b"], lam=0.01).collect()
+    for at, name in enumerate("ab"):
+        y = np.array([float(row % 3 == at and row % 4 > 0) for row in range(60)])
+        beta = np.linalg.solve(x.T @ x / 60 + 0.01 * np.eye(12), x.T @ y / 60)
+        assert {row.term: row.value for row in found if row["class"] == name} == pytest.approx({f"t{i}": b for i, b in enumerate(beta)}, abs=3e-4)
+    # Once the rows are kept (the first plan does that), nothing shuffles or sorts them on their way into a step.
+    assert len(plans) > 2 and all(re.search(r"FlatMapCoGroups.*\n.*InMemoryTableScan", plan) for plan in plans[1:])
+
+
 def test_empty_tables_and_a_penalty_of_zero(spark, tmp_path):
     docs, run = spark.createDataFrame([], DOCS), str(tmp_path / "run")
     names = corpus_classifier.learn_corpora(docs, run)
